@@ -1,0 +1,24 @@
+"""Word statistics over the text feed (``file_name, line_no, value``)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tripflow.operators.text import tokenize, top_words, word_count
+
+__all__ = ["feed_tokens", "feed_word_count", "feed_top_words"]
+
+
+def feed_tokens(feed: DataFrame) -> DataFrame:
+    """One row per space-separated piece of every line: ``file_name, line_no, position, word``."""
+    return tokenize(feed, keep=("file_name", "line_no"))
+
+
+def feed_word_count(feed: DataFrame) -> DataFrame:
+    """Total occurrences of each word over all lines: ``word, count``."""
+    return word_count(feed)
+
+
+def feed_top_words(feed: DataFrame, k: int = 20) -> DataFrame:
+    """The k most frequent words: ``word, count``."""
+    return top_words(feed, k)
