@@ -21,7 +21,7 @@ from tripflow.functions.text import split_pieces
 from tripflow.plans import trips
 from tripflow.session import scratch_path
 from tripflow.sinks.files import write_partitioned, write_text_report, write_tsv
-from tripflow.sources.files import read_csv_with_schema, read_table, read_text
+from tripflow.sources.files import read_csv_with_schema, read_table, read_text, read_tsv_lines
 from tripflow.sources.schemas import (
     CSV_TRIP_COLUMNS,
     CSV_TRIP_SCHEMA,
@@ -31,8 +31,8 @@ from tripflow.sources.schemas import (
     TYPED_TRIP_DDL,
 )
 
-HOURLY_SCHEMA = "HourOfDay string, AverageTripDuration double"
-FASTEST_SCHEMA = "TripID string, Speed double, VendorID string"
+HOURLY_COLUMNS = [("HourOfDay", "string"), ("AverageTripDuration", "double")]
+FASTEST_COLUMNS = [("TripID", "string"), ("Speed", "double"), ("VendorID", "string")]
 
 HOURLY_REPORT_HEADER = "HourOfDay\tAverageTripDuration"
 HOURLY_REPORT_SEP = "\t\t"
@@ -98,7 +98,7 @@ def hourly_duration_job(spark: SparkSession, trips_path: str, out_path: str, fmt
         write_text_report(result, out_path, HOURLY_REPORT_HEADER, HOURLY_REPORT_SEP, [("HourOfDay", False)])
         return read_hourly_report(spark, out_path)
     write_tsv(result.orderBy(F.col("HourOfDay").asc_nulls_last()), out_path, single_file=True)
-    return read_csv_with_schema(spark, out_path, HOURLY_SCHEMA, sep="\t")
+    return read_tsv_lines(spark, out_path, HOURLY_COLUMNS)
 
 
 def read_hourly_report(spark: SparkSession, path: str) -> DataFrame:
@@ -139,7 +139,7 @@ def fastest_trips_job(
         )
         return read_fastest_report(spark, out_path)
     write_tsv(result, out_path, single_file=True)
-    return read_csv_with_schema(spark, out_path, FASTEST_SCHEMA, sep="\t")
+    return read_tsv_lines(spark, out_path, FASTEST_COLUMNS)
 
 
 def read_fastest_report(spark: SparkSession, path: str) -> DataFrame:

@@ -38,6 +38,21 @@ def read_csv_with_schema(spark: SparkSession, path: str, schema: StructType | st
     )
 
 
+def read_tsv_lines(spark: SparkSession, path: str, columns: list[tuple[str, str]]) -> DataFrame:
+    """Headerless tab-separated text of unquoted values; an empty field is null.
+
+    Read as plain lines split at tabs, so a row whose fields are all null (a
+    line holding only tabs) is kept, where the CSV reader would skip it as
+    blank.  ``columns`` lists ``(name, type)`` pairs.
+    """
+    from pyspark.sql import functions as F
+
+    pieces = F.split(F.col("value"), "\t", -1)
+    return spark.read.text(path).select(
+        *[F.nullif(F.get(pieces, i), F.lit("")).try_cast(t).alias(n) for i, (n, t) in enumerate(columns)]
+    )
+
+
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
     """CSV with a header line, inferring column types from the data.
 
