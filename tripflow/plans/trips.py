@@ -133,8 +133,8 @@ def fastest_trips(
 ) -> DataFrame:
     """The k fastest trips starting after ``after``, with every vendor row of each.
 
-    Returns ``TripID, Speed, VendorID`` sorted by speed (missing last), trip
-    id and vendor.  Ranking happens before the vendor join, so a trip with two
+    Returns ``TripID, Speed, VendorID``; :func:`fastest_order` is the
+    published row order.  Ranking happens before the vendor join, so a trip with two
     vendor rows yields two rows and a trip without one yields a null vendor.
 
     Plan: one pass over trips keeps k rows per task (no full sort); the k ids
@@ -147,7 +147,7 @@ def fastest_trips(
     joined = left_lookup_few(best, vendors.select("trip_id", "vendor_id"), "trip_id")
     return joined.select(
         F.col("trip_id").alias("TripID"), F.col("speed").alias("Speed"), F.col("vendor_id").alias("VendorID")
-    ).orderBy(*fastest_order())
+    )
 
 
 def trips_after_date(raw: DataFrame, after: str | _dt.date = DEFAULT_CUTOFF) -> DataFrame:

@@ -15,13 +15,21 @@ from pyspark.sql import functions as F
 from tripflow.functions.text import format_line
 
 
-def write_tsv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
+def write_tsv(
+    df: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    single_file: bool = False,
+    order_by: Sequence[Column] = (),
+) -> None:
     """Headerless tab-separated text; null as an empty field, values untrimmed.
 
-    ``single_file`` writes one part file and keeps the row order of ``df``,
-    which suits small sorted reports; leave it off for large outputs.
+    ``single_file`` writes one part file sorted by ``order_by``, which suits
+    small reports: the rows are gathered by a one-partition shuffle (the
+    stages before it keep their parallelism) and sorted locally, with no
+    range-partitioning pass.  Leave it off for large outputs.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df
     (
         out.write.mode(mode)
         .option("sep", "\t")
@@ -61,7 +69,8 @@ def write_text_report(
         F.col(f"_k{i}").desc_nulls_last() if desc else F.col(f"_k{i}").asc_nulls_last()
         for i, (_, desc) in enumerate(order_by)
     ]
-    head.unionByName(body).orderBy(*keys).select("value").coalesce(1).write.mode(mode).text(path)
+    report = head.unionByName(body).repartition(1).sortWithinPartitions(*keys).select("value")
+    report.write.mode(mode).text(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
