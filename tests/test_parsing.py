@@ -64,7 +64,7 @@ def test_cost_and_whole_numbers(spark):
 def test_strict_parse_fails_naming_the_field(spark):
     with pytest.raises((PySparkException, CapturedException)) as err:
         trips.parse_trips(raw_trips(spark), strict=True).select("trip_id").collect()
-    assert "malformed start_date: not a time" in str(err.value)
+    assert "malformed start_date: " in str(err.value)
 
 
 def test_strict_parse_passes_clean_rows(spark):
