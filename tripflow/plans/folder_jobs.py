@@ -37,6 +37,23 @@ fastest_trips_haversine = jobs.fastest_trips_haversine
 trips_by_date_layout = jobs.stored_trips_by_date
 
 
+def typed_trip_copy(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Parse ``trip_records`` once and store it as typed Parquet; returns the stored copy."""
+    path = out_path or scratch_path(spark, "typed-trips")
+    trips.parse_trips(_trips(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def hourly_duration_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean minutes per start hour over a typed Parquet copy of the trips."""
+    return trips.hourly_duration_typed(typed_trip_copy(spark, folder))
+
+
+def fastest_trips_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """The five fastest trips after 2015-03-10 with vendors, over a typed Parquet copy of the trips."""
+    return trips.fastest_trips_typed(typed_trip_copy(spark, folder), _vendors(spark, folder))
+
+
 def parse_trip_table(spark: SparkSession, folder: str) -> DataFrame:
     """``trip_records`` parsed into typed columns (lenient mode)."""
     return trips.parse_trips(_trips(spark, folder))

@@ -107,6 +107,37 @@ def hourly_duration(raw: DataFrame) -> DataFrame:
     return mean_by(hours, ["HourOfDay"], F.col("_secs"), scale=60.0, name="AverageTripDuration")
 
 
+def hourly_duration_typed(typed: DataFrame) -> DataFrame:
+    """:func:`hourly_duration` over typed trips (``start_ts``, ``finish_ts``); same result."""
+    start, finish = F.col("start_ts"), F.col("finish_ts")
+    hours = typed.select(hour_label(start).alias("HourOfDay"), duration_seconds(start, finish).alias("_secs"))
+    return mean_by(hours, ["HourOfDay"], F.col("_secs"), scale=60.0, name="AverageTripDuration")
+
+
+def fastest_trips_typed(
+    typed: DataFrame,
+    vendors: DataFrame,
+    after: str | _dt.date = DEFAULT_CUTOFF,
+    k: int = DEFAULT_K,
+    formula: str = "legacy",
+) -> DataFrame:
+    """:func:`fastest_trips` over typed trips; the date bound is a typed, pushed predicate."""
+    start = F.col("start_ts")
+    bound = F.lit(_dt.datetime.combine(as_date_plus_one(after), _dt.time())).cast("timestamp_ntz")
+    candidates = typed.filter(start >= bound)
+    scored = candidates.select(F.col("trip_id"), trip_speed(candidates, formula).alias("speed"))
+    best = top_k(scored, k, [F.col("speed").desc_nulls_last(), F.col("trip_id").asc_nulls_last()])
+    joined = left_lookup_few(best, vendors.select("trip_id", "vendor_id"), "trip_id")
+    return joined.select(
+        F.col("trip_id").alias("TripID"), F.col("speed").alias("Speed"), F.col("vendor_id").alias("VendorID")
+    )
+
+
+def as_date_plus_one(value: str | _dt.date) -> _dt.date:
+    """The day after ``value``."""
+    return _dt.date.fromisoformat(first_text_after(value))
+
+
 def after_cutoff(raw: DataFrame, after: str | _dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Raw rows whose valid start time falls on a date strictly after ``after``.
 
