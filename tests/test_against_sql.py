@@ -1,4 +1,4 @@
-"""Each folder job matches its reference SQL, run by DuckDB over the same tables."""
+"""Each folder job matches its expected-result SQL, run by DuckDB over the same tables."""
 
 import math
 import os
@@ -78,7 +78,7 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_sql(spark, folder, name):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")

@@ -114,3 +114,32 @@ def test_layout_by_date_prunes_folders(spark, tmp_dir):
     one_day = stored.filter(F.col("start_day") == F.lit("2015-03-11").cast("date"))
     assert sorted(r.trip_id for r in one_day.collect()) == ["a", "b"]
     assert "PartitionFilters: [isnotnull(start_day" in one_day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_converted_parquet_feeds_the_jobs(spark, tmp_dir):
+    trips_txt = write_lines(os.path.join(tmp_dir, "trips"), TRIP_LINES)
+    vendors_txt = write_lines(os.path.join(tmp_dir, "vendors"), VENDOR_LINES)
+    t_out, v_out = os.path.join(tmp_dir, "tq"), os.path.join(tmp_dir, "vq")
+    converted, vendors = jobs.csv_to_parquet(spark, trips_txt, vendors_txt, t_out, v_out)
+    assert converted.columns[0] == "TripID" and converted.count() == len(TRIP_LINES)
+    assert converted.filter(F.col("StartLongitude").isNull()).count() == 1
+    assert converted.filter(F.col("Cost") == " 7.5 ").count() == 1
+    from_csv = sorted(tuple(r) for r in jobs.fastest_trips_job(spark, trips_txt, vendors_txt, os.path.join(tmp_dir, "a"), "csv").collect())
+    from_pq = sorted(tuple(r) for r in jobs.fastest_trips_job(spark, t_out, v_out, os.path.join(tmp_dir, "b"), "parquet").collect())
+    assert from_csv == from_pq
+    typed = jobs.csv_to_typed_parquet(spark, trips_txt, os.path.join(tmp_dir, "typed"))
+    assert dict(typed.dtypes)["start_ts"] == "timestamp_ntz" and typed.count() == len(TRIP_LINES)
+    got = {r.HourOfDay: r.AverageTripDuration for r in trips.hourly_duration_typed(typed).collect()}
+    want = {r.HourOfDay: r.AverageTripDuration for r in trips.hourly_duration(raw_trips(spark)).collect()}
+    assert got == want
+    fastest_typed = sorted(tuple(r) for r in trips.fastest_trips_typed(typed, raw_vendors(spark)).collect())
+    assert fastest_typed == from_pq
+
+
+def test_lookup_of_many_keys_takes_the_checkpoint_path(spark, monkeypatch):
+    from tripflow.operators import relational
+
+    inline = sorted(tuple(r) for r in trips.fastest_trips(raw_trips(spark), raw_vendors(spark)).collect())
+    monkeypatch.setattr(relational, "INLINE_KEY_LIMIT", 1)
+    joined = sorted(tuple(r) for r in trips.fastest_trips(raw_trips(spark), raw_vendors(spark)).collect())
+    assert joined == inline and len(joined) == 6

@@ -25,6 +25,7 @@ from tripflow.sources.files import read_csv_with_schema, read_table, read_text,
 from tripflow.sources.schemas import (
     CSV_TRIP_COLUMNS,
     CSV_TRIP_SCHEMA,
+    CSV_VENDOR_COLUMNS,
     CSV_VENDOR_SCHEMA,
     RAW_TRIP_COLUMNS,
     RAW_VENDOR_COLUMNS,
@@ -79,7 +80,12 @@ def read_raw(spark: SparkSession, path: str, kind: str, fmt: str) -> DataFrame:
     }
     if fmt == "parquet":
         names = RAW_TRIP_COLUMNS if kind == "trips" else RAW_VENDOR_COLUMNS
-        return spark.read.parquet(path).select(*names)
+        declared = CSV_TRIP_COLUMNS if kind == "trips" else CSV_VENDOR_COLUMNS
+        stored = spark.read.parquet(path)
+        if set(declared) <= set(stored.columns):
+            # Output of csv_to_parquet keeps the declared CSV column names.
+            return stored.select(*declared).toDF(*names)
+        return stored.select(*names)
     return readers[(kind, fmt)](spark, path)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trip plans, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the trip plans, used to test them.
 
 Each constant states, over the raw tables ``trip_records`` and
 ``trip_vendors``, what the plan of the same name returns.  The parsing rules
