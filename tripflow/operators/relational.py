@@ -4,6 +4,8 @@
   sorting the whole input.
 * :func:`left_lookup_few` attaches the rows of a fact-sized table to a handful of
   keys without shuffling or broadcasting the fact table.
+* :func:`left_join_skew_safe` is a left outer join whose hot keys adaptive
+  execution can split on both sides.
 * :func:`mean_by` averages whole numbers exactly, independent of partitioning.
 * :func:`share_of` counts how many rows meet a predicate in one pass.
 * :func:`count_with_distinct` counts rows and distinct values per group in two
@@ -34,17 +36,41 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def left_lookup_few(small: DataFrame, large: DataFrame, key: str, order: Sequence[Column] | None = None) -> DataFrame:
+# Copies of one row produced by one generator row when expanding counted rows.
+COPIES_PER_CHUNK = 10_000
+
+
+def expand_copies(df: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row ``copies`` times (null or 0 counts as once), then drop the column.
+
+    Large counts are cut into chunks of :data:`COPIES_PER_CHUNK` that are spread
+    over tasks before they are expanded, so no single task or array holds
+    the copies of a hot key.
+    """
+    n = F.greatest(F.coalesce(F.col(copies), F.lit(1)), F.lit(1)).cast("long")
+    chunked = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / COPIES_PER_CHUNK))))
+    sized = chunked.withColumn(
+        "_size", F.least(F.lit(COPIES_PER_CHUNK).cast("long"), n - F.col("_chunk") * COPIES_PER_CHUNK).cast("int")
+    )
+    spread = sized.repartition(F.col("_chunk"))
+    return spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_size")))).drop(
+        "_one", "_size", "_chunk", copies
+    )
+
+
+def left_lookup_few(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
     """Left outer join of a small result to a fact-sized table on ``key``.
 
     Spark cannot broadcast the preserved side of a left join, so a plain join
     would shuffle all of ``large``.  Instead the small side is materialised
-    once; when it has at most :data:`INLINE_KEY_LIMIT` keys they are inlined
-    as an ``IN`` filter that reaches the ``large`` scan (Parquet skips row
-    groups by statistics), otherwise the small side is checkpointed to the
-    shared folder and ``large`` is semi-joined against it.  Every matching row
-    of ``large`` is kept, repeats included; a key with no match keeps one row
-    with nulls.
+    once; when it has at most :data:`INLINE_KEY_LIMIT` rows its keys are
+    inlined as an ``IN`` filter that reaches the ``large`` scan (Parquet skips
+    row groups by statistics), otherwise it is checkpointed to the shared
+    folder and ``large`` is semi-joined against it.  Matching rows are then
+    counted per distinct value before the shuffle, so even a key holding a
+    large share of ``large`` moves as a few counted rows, and the copies are
+    expanded again in parallel after the join.  Every matching row is kept,
+    repeats included; a key with no match keeps one row with nulls.
     """
     spark = small.sparkSession
     rows = small.limit(INLINE_KEY_LIMIT + 1).collect()
@@ -55,8 +81,28 @@ def left_lookup_few(small: DataFrame, large: DataFrame, key: str, order: Sequenc
     else:
         fixed = small.checkpoint(eager=True)
         matches = large.join(fixed.select(key).distinct(), key, "left_semi")
-    joined = fixed.join(matches, key, "left")
-    return joined.orderBy(*order) if order else joined
+    counted = matches.groupBy(*large.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return expand_copies(fixed.join(counted, key, "left"), "_copies")
+
+
+def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` LEFT OUTER JOIN ``right`` on ``key``, robust to a hot key on either side.
+
+    Adaptive execution can split a skewed partition of an inner join on
+    either side, but of a left outer join only on the left.  The join is
+    therefore written as the inner join plus the left rows whose key has no
+    match (an anti join against the right side's distinct keys, which are
+    combined map-side, so a hot right key shrinks to one row) plus the left
+    rows with a null key.  The inner and anti joins hash the same non-null
+    left rows, so Spark shuffles ``left`` once and reuses it.
+    """
+    keyed = left.filter(F.col(key).isNotNull())
+    matched = keyed.join(right, key, "inner")
+    unmatched = keyed.join(right.select(key).distinct(), key, "left_anti").unionByName(
+        left.filter(F.col(key).isNull())
+    )
+    fill = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns if c != key]
+    return matched.unionByName(unmatched.select(*left.columns, *fill))
 
 
 def mean_by(df: DataFrame, keys: Sequence[str | Column], value: Column, scale: float = 1.0, name: str = "mean") -> DataFrame:

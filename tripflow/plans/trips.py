@@ -34,7 +34,14 @@ from tripflow.functions.temporal import (
     hour_label,
     start_day,
 )
-from tripflow.operators.relational import count_with_distinct, left_lookup_few, mean_by, share_of, top_k
+from tripflow.operators.relational import (
+    count_with_distinct,
+    left_join_skew_safe,
+    left_lookup_few,
+    mean_by,
+    share_of,
+    top_k,
+)
 
 DEFAULT_CUTOFF = "2015-03-10"
 DEFAULT_K = 5
@@ -198,10 +205,10 @@ def trips_in_list(raw: DataFrame, trip_ids: Sequence[str]) -> DataFrame:
 def trips_with_vendors(raw: DataFrame, vendors: DataFrame) -> DataFrame:
     """Left outer join of trips to vendor rows on ``trip_id``; trips without a vendor stay.
 
-    Both sides are fact-sized, so this is a shuffle join; adaptive execution
-    splits partitions of a hot trip id.
+    Both sides are fact-sized, so this is a shuffle join, planned so that
+    adaptive execution can split a hot trip id on either side.
     """
-    return raw.join(vendors.select("trip_id", "vendor_id"), "trip_id", "left")
+    return left_join_skew_safe(raw, vendors.select("trip_id", "vendor_id"), "trip_id")
 
 
 def vendors_of_recent_trips(raw: DataFrame, vendors: DataFrame, after: str | _dt.date = DEFAULT_CUTOFF) -> DataFrame:
