@@ -128,3 +128,16 @@ def test_json_strings_to_nested_records(spark):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     rows = [(r.name, None if r.address is None else tuple(r.address)) for r in parse_json_strings(df).collect()]
     assert rows == [("A", ("X", "NY")), ("B", None), ("C", (None, "ny")), (None, None)]
+
+
+def test_merged_schema_and_partition_discovery(spark, tmp_dir):
+    from tripflow.sources.files import read_partitioned
+
+    root = os.path.join(tmp_dir, "merged")
+    spark.createDataFrame([(i, i * i) for i in range(1, 6)], "single long, double long").write.parquet(f"{root}/key=1")
+    spark.createDataFrame([(i, i ** 3) for i in range(6, 11)], "single long, triple long").write.parquet(f"{root}/key=2")
+    merged = read_partitioned(spark, root)
+    assert sorted(merged.columns) == ["double", "key", "single", "triple"]
+    assert dict(merged.dtypes)["key"] == "int"
+    rows = {r.single: (r.double, r.triple, r.key) for r in merged.collect()}
+    assert rows[3] == (9, None, 1) and rows[7] == (None, 343, 2) and len(rows) == 10

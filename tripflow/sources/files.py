@@ -69,6 +69,16 @@ def read_parquet(spark: SparkSession, path: str, merge_schema: bool = False) ->
     return spark.read.parquet(path)
 
 
+def read_partitioned(spark: SparkSession, root: str, merge_schema: bool = True) -> DataFrame:
+    """A folder tree of ``column=value`` sub-folders as one table.
+
+    Partition values become columns (typed by inference, e.g. ``key=1`` gives
+    an integer ``key``); with ``merge_schema`` the union of all files' columns
+    is read and a column absent from a file is null.
+    """
+    return read_parquet(spark, root, merge_schema=merge_schema)
+
+
 def read_generic(spark: SparkSession, path: str, format: str | None = None, **options) -> DataFrame:
     """Read ``path`` in the named format; Parquet when none is named."""
     return spark.read.load(path, format=format, **options)
