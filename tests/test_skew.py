@@ -56,3 +56,20 @@ def test_trips_with_vendors_reuses_the_trip_shuffle(spark, sf_small):
         assert "isFinalPlan=true" in plan and "ReusedExchange" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_top_k_per_group_matches_pandas_on_a_hot_group(spark):
+    from tripflow.operators.relational import top_k_per_group
+
+    df = spark.range(20_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.format_string("g%d", F.col("id") % 50)).alias("g"),
+        (F.col("id") * 7919 % 1000).cast("double").alias("v"),
+        F.format_string("%06d", F.col("id")).alias("t"),
+    )
+    got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], 3, [F.col("v").desc(), F.col("t")]).select("g", "rank", "t", "v").collect())
+    pdf = df.toPandas().sort_values(["g", "v", "t"], ascending=[True, False, True])
+    pdf["rank"] = pdf.groupby("g").cumcount() + 1
+    want = sorted((r.g, r.rank, r.t, r.v) for r in pdf[pdf["rank"] <= 3].itertuples())
+    assert got == want
+    plan = top_k_per_group(df, ["g"], 3, [F.col("v").desc()])._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan

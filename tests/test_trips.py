@@ -143,3 +143,14 @@ def test_lookup_of_many_keys_takes_the_checkpoint_path(spark, monkeypatch):
     monkeypatch.setattr(relational, "INLINE_KEY_LIMIT", 1)
     joined = sorted(tuple(r) for r in trips.fastest_trips(raw_trips(spark), raw_vendors(spark)).collect())
     assert joined == inline and len(joined) == 6
+
+
+def test_fastest_per_vendor_and_day_hour_cells(spark):
+    rows = [tuple(r) for r in trips.fastest_trips_by_vendor(raw_trips(spark), raw_vendors(spark), k=2).orderBy("vendor_id", "rank").collect()]
+    labels = [(v, rank, t) for v, rank, t, _ in rows]
+    assert labels == [(None, 1, "f"), (None, 2, "e"), ("1", 1, "a"), ("1", 2, "b"), ("2", 1, "g"), ("2", 2, "b")]
+    cells = {(r.start_day and r.start_day.isoformat(), r.hour_of_day): (r.trips, r.avg_duration_min)
+             for r in trips.trips_per_day_and_hour(raw_trips(spark)).collect()}
+    assert cells[("2015-03-11", "00")] == (2, 10.0)
+    assert cells[("2015-03-12", "09")] == (2, -2.5)
+    assert cells[(None, None)] == (3, None)

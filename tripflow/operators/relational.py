@@ -4,6 +4,7 @@
   sorting the whole input.
 * :func:`left_lookup_few` attaches the rows of a fact-sized table to a handful of
   keys without shuffling or broadcasting the fact table.
+* :func:`top_k_per_group` keeps k rows per group and task before its shuffle.
 * :func:`left_join_skew_safe` is a left outer join whose hot keys adaptive
   execution can split on both sides.
 * :func:`mean_by` averages whole numbers exactly, independent of partitioning.
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Above this many keys a lookup no longer inlines the keys into the scan filter
@@ -58,6 +59,19 @@ def expand_copies(df: DataFrame, copies: str) -> DataFrame:
     )
 
 
+def top_k_per_group(df: DataFrame, groups: Sequence[str], k: int, order: Sequence[Column], rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered from 1 in ``rank``.
+
+    ``row_number() <= k`` plans with a partial WindowGroupLimit before the
+    shuffle: each task keeps only its k best rows per group, so a group that
+    holds most of the rows still ships k rows per task.
+    """
+    if k < 0:
+        raise ValueError("k must be >= 0")
+    w = Window.partitionBy(*groups).orderBy(*order)
+    return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= F.lit(k))
+
+
 def left_lookup_few(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
     """Left outer join of a small result to a fact-sized table on ``key``.
 

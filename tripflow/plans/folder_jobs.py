@@ -54,6 +54,16 @@ def fastest_trips_typed(spark: SparkSession, folder: str) -> DataFrame:
     return trips.fastest_trips_typed(typed_trip_copy(spark, folder), _vendors(spark, folder))
 
 
+def fastest_trips_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """The five fastest trips after 2015-03-10 for each vendor label."""
+    return trips.fastest_trips_by_vendor(_trips(spark, folder), _vendors(spark, folder))
+
+
+def trips_per_day_and_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip rows and mean minutes per start date and hour."""
+    return trips.trips_per_day_and_hour(_trips(spark, folder))
+
+
 def parse_trip_table(spark: SparkSession, folder: str) -> DataFrame:
     """``trip_records`` parsed into typed columns (lenient mode)."""
     return trips.parse_trips(_trips(spark, folder))

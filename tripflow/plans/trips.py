@@ -41,6 +41,7 @@ from tripflow.operators.relational import (
     mean_by,
     share_of,
     top_k,
+    top_k_per_group,
 )
 
 DEFAULT_CUTOFF = "2015-03-10"
@@ -188,6 +189,45 @@ def fastest_trips(
     )
 
 
+def fastest_trips_by_vendor(
+    raw: DataFrame,
+    vendors: DataFrame,
+    after: str | _dt.date = DEFAULT_CUTOFF,
+    k: int = DEFAULT_K,
+    formula: str = "legacy",
+) -> DataFrame:
+    """The k fastest trips after ``after`` for each vendor label: ``vendor_id, rank, trip_id, speed``.
+
+    Each trip row counts once per vendor row of its trip id; trips with no
+    vendor row form the null label.  Ties rank by trip id; repeated rows may
+    take two places.  The join is skew-safe and the per-label ranking keeps
+    k rows per label and task before its shuffle, so the busiest label never
+    funnels all its trips into one task.
+    """
+    typed = parse_trips(after_cutoff(raw, after))
+    scored = typed.select(F.col("trip_id"), trip_speed(typed, formula).alias("speed"))
+    labelled = left_join_skew_safe(scored, vendors.select("trip_id", "vendor_id"), "trip_id")
+    best = top_k_per_group(
+        labelled, ["vendor_id"], k, [F.col("speed").desc_nulls_last(), F.col("trip_id").asc_nulls_last()]
+    )
+    return best.select("vendor_id", "rank", "trip_id", "speed")
+
+
+def trips_per_day_and_hour(raw: DataFrame) -> DataFrame:
+    """Trip rows and mean minutes per (start date, start hour); invalid starts in one null group."""
+    start = parse_time("start_date")
+    finish = parse_time("finish_date")
+    cells = raw.select(
+        start_day(start).alias("start_day"),
+        hour_label(start).alias("hour_of_day"),
+        duration_seconds(start, finish).alias("_secs"),
+    )
+    return cells.groupBy("start_day", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("trips"),
+        (F.try_divide(F.sum("_secs"), F.count("_secs")) / F.lit(60.0)).alias("avg_duration_min"),
+    )
+
+
 def trips_after_date(raw: DataFrame, after: str | _dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Raw rows, unchanged, whose valid start date is strictly after ``after``."""
     return after_cutoff(raw, after)

@@ -146,3 +146,15 @@ SELECT hits, total, CASE WHEN total = 0 THEN NULL ELSE hits / total END AS share
 
 TRIPS_BY_DATE_SQL = f"""WITH {PARSED_TRIPS_CTE}
 SELECT {_RAW}, CAST(start_ts AS DATE) AS start_day FROM trips"""
+
+FASTEST_TRIPS_BY_VENDOR_SQL = f"""WITH {PARSED_TRIPS_CTE},
+labelled AS (SELECT t.trip_id, t.speed_legacy AS speed, v.vendor_id
+             FROM trips t LEFT JOIN trip_vendors v ON v.trip_id = t.trip_id WHERE t.after_cutoff),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY vendor_id ORDER BY speed DESC NULLS LAST, trip_id) AS rank
+           FROM labelled)
+SELECT vendor_id, CAST(rank AS INTEGER) AS rank, trip_id, speed FROM ranked WHERE rank <= 5"""
+
+TRIPS_PER_DAY_AND_HOUR_SQL = f"""WITH {PARSED_TRIPS_CTE}
+SELECT CAST(start_ts AS DATE) AS start_day, lpad(CAST(hour(start_ts) AS VARCHAR), 2, '0') AS hour_of_day,
+       count(*) AS trips, CAST(sum(secs) AS DOUBLE) / count(secs) / 60 AS avg_duration_min
+FROM trips GROUP BY 1, 2"""
