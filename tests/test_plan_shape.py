@@ -46,3 +46,13 @@ def test_shared_folder_comes_from_the_session(spark):
     base = shared_dir(spark)
     assert base.rstrip("/").endswith(os.path.basename(base.rstrip("/")))
     assert scratch_path(spark, "x").startswith(base + "/x-")
+
+
+def test_typed_copy_prunes_days_before_the_cutoff(spark, sf_small):
+    from tripflow.plans import folder_jobs
+
+    typed = folder_jobs.typed_trip_copy(spark, sf_small)
+    candidates = trips.fastest_trips_typed(typed, read_table(spark, sf_small, "trip_vendors"))
+    plan = typed.filter(F.col("start_day") >= F.lit("2015-03-11").cast("date"))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(start_day" in plan and "2015-03-11" in plan
+    assert candidates.count() >= 5

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.operators.udf import apply_scalar_function, map_rows
 from tripflow.plans import feed, jobs, people, trips, user_functions
 from tripflow.session import scratch_path
+from tripflow.sinks.files import write_partitioned
 from tripflow.sources.files import read_generic, read_table, sql_on_file
 from tripflow.sources.lines import lines_to_dynamic_table, lines_to_typed_table, parse_json_strings
 
@@ -38,10 +39,16 @@ trips_by_date_layout = jobs.stored_trips_by_date
 
 
 def typed_trip_copy(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Parse ``trip_records`` once and store it as typed Parquet; returns the stored copy."""
+    """Parse ``trip_records`` once and store it as typed Parquet, one folder per start day.
+
+    Returns the stored copy (typed columns plus ``start_day``); date-bounded
+    readers prune folders by ``start_day``.
+    """
     path = out_path or scratch_path(spark, "typed-trips")
-    trips.parse_trips(_trips(spark, folder)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    typed = trips.parse_trips(_trips(spark, folder))
+    laid = typed.withColumn("start_day", F.col("start_ts").cast("date"))
+    write_partitioned(laid, path, "start_day")
+    return spark.read.schema(laid.schema).parquet(path)
 
 
 def hourly_duration_typed(spark: SparkSession, folder: str) -> DataFrame:

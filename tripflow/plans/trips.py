@@ -129,10 +129,17 @@ def fastest_trips_typed(
     k: int = DEFAULT_K,
     formula: str = "legacy",
 ) -> DataFrame:
-    """:func:`fastest_trips` over typed trips; the date bound is a typed, pushed predicate."""
+    """:func:`fastest_trips` over typed trips; the date bound is a typed, pushed predicate.
+
+    When the typed trips are laid out by a ``start_day`` partition column, the
+    same bound on it prunes whole folders before any file is opened.
+    """
     start = F.col("start_ts")
-    bound = F.lit(_dt.datetime.combine(as_date_plus_one(after), _dt.time())).cast("timestamp_ntz")
+    next_day = as_date_plus_one(after)
+    bound = F.lit(_dt.datetime.combine(next_day, _dt.time())).cast("timestamp_ntz")
     candidates = typed.filter(start >= bound)
+    if "start_day" in typed.columns:
+        candidates = candidates.filter(F.col("start_day") >= F.lit(next_day))
     scored = candidates.select(F.col("trip_id"), trip_speed(candidates, formula).alias("speed"))
     best = top_k(scored, k, [F.col("speed").desc_nulls_last(), F.col("trip_id").asc_nulls_last()])
     joined = left_lookup_few(best, vendors.select("trip_id", "vendor_id"), "trip_id")
