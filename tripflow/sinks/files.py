@@ -91,13 +91,25 @@ def save_generic(
     out.write.save(path, format=format, mode=mode, **options)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, format: str = "parquet", mode: str = "overwrite") -> None:
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    column: str,
+    format: str = "parquet",
+    mode: str = "overwrite",
+    rebalance: bool = True,
+) -> None:
     """One folder per value of ``column``; null goes to the default-value folder.
 
-    Rows are clustered by the partition value inside each task first, so each
-    task writes one file per value it holds instead of reopening writers.
+    With ``rebalance`` (the default) rows are first rebalanced by ``column``:
+    adaptive execution gathers each value into few, evenly sized partitions
+    and splits a value that holds a large share of the rows, so the number of
+    files stays near (values x size / target size) whatever the input order.
+    Without it each task writes one file per value it holds, which is
+    cheaper when the input is already clustered by ``column``.
     """
-    df.sortWithinPartitions(column).write.mode(mode).partitionBy(column).format(format).save(path)
+    out = df.hint("rebalance", column) if rebalance else df.sortWithinPartitions(column)
+    out.write.mode(mode).partitionBy(column).format(format).save(path)
 
 
 def save_bucketed_table(
