@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.session import shared_dir
+
 # Above this many keys a lookup no longer inlines the keys into the scan filter
 # and joins against checkpointed rows instead.
 INLINE_KEY_LIMIT = 10_000
@@ -93,6 +95,7 @@ def left_lookup_few(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
         keys = sorted({r[key] for r in rows if r[key] is not None})
         matches = large.filter(F.col(key).isin(keys)) if keys else large.limit(0)
     else:
+        shared_dir(spark)
         fixed = small.checkpoint(eager=True)
         matches = large.join(fixed.select(key).distinct(), key, "left_semi")
     counted = matches.groupBy(*large.columns).agg(F.count(F.lit(1)).alias("_copies"))

@@ -22,18 +22,23 @@ def write_tsv(
     single_file: bool = False,
     order_by: Sequence[Column] = (),
 ) -> None:
-    """Headerless tab-separated text; null as an empty field, values untrimmed.
+    """Headerless tab-separated text; null as an empty field, values untrimmed and unquoted.
 
     ``single_file`` writes one part file sorted by ``order_by``, which suits
     small reports: the rows are gathered by a one-partition shuffle (the
     stages before it keep their parallelism) and sorted locally, with no
     range-partitioning pass.  Leave it off for large outputs.
     """
-    out = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df
+    out = df
+    if single_file:
+        out = df.repartition(1)
+        if order_by:
+            out = out.sortWithinPartitions(*order_by)
     (
         out.write.mode(mode)
         .option("sep", "\t")
         .option("header", "false")
+        .option("quote", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
