@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.functions.parsing import parse_whole_number
 from tripflow.functions.text import split_pieces, strip_whitespace
@@ -41,14 +42,24 @@ def lines_to_dynamic_table(lines: DataFrame, names: str = "name age", value: str
 
 PROFILE_SCHEMA = "name string, address struct<city:string,state:string>"
 
+_CORRUPT = "_corrupt_record"
+
 
 def parse_json_strings(lines: DataFrame, schema: str = PROFILE_SCHEMA, value: str = "value") -> DataFrame:
-    """Parse one JSON object per row into columns of ``schema``.
+    """Parse one JSON object per row into the columns of ``schema``.
 
-    Field order and white space do not matter, unknown fields are ignored and
-    text that is not valid JSON gives nulls instead of failing the job.  The
-    output columns follow the order of the fields in ``schema``'s text unless
-    reordered by the caller.
+    Field order and white space do not matter and unknown fields are ignored.
+    Text that is not valid JSON (a line cut short, say) gives nulls in every
+    column and never fails the job: the parser's corrupt-record marker is
+    checked, so fields read before the break are not returned as a partial
+    record.
     """
-    parsed = F.from_json(F.col(value), schema, {"mode": "PERMISSIVE"})
-    return lines.select(parsed.alias("_record")).select("_record.*")
+    fields = [f.name for f in StructType.fromDDL(schema).fields]
+    parsed = F.from_json(
+        F.col(value),
+        f"{schema}, {_CORRUPT} string",
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+    )
+    record = lines.select(parsed.alias("_record"))
+    ok = F.col(f"_record.{_CORRUPT}").isNull()
+    return record.select(*[F.when(ok, F.col(f"_record.{name}")).alias(name) for name in fields])
