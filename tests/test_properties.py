@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 import re
 from collections import Counter
 
@@ -79,3 +80,61 @@ def test_word_count_matches_python(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "value string")
     got = {r.word: r["count"] for r in word_count(df).collect()}
     assert got == dict(Counter(w for line in lines for w in line.split(" ")))
+
+
+# Made-up trip rows: a few ids, starts around the cutoff, some bad times and coordinates.
+_trip = st.tuples(
+    st.sampled_from(["t1", "t2", "t3", "t4", "t5", "t6", "t7"]),
+    st.sampled_from(["2015-03-10 23:59:59", "2015-03-11 00:00:00", "2015-03-12 08:30:00", "2015-03-20 17:45:10",
+                     "2015-02-30 10:00:00", "bad", None]),
+    st.integers(-600, 3600),
+    st.sampled_from(["-73.98", "-74.01", "0", "", "NaN", None]),
+    st.sampled_from(["40.75", "40.70", "0"]),
+    st.sampled_from(["-73.95", "-73.80", "0"]),
+    st.sampled_from(["40.78", "40.64", "0", "Infinity"]),
+)
+_vendor = st.tuples(st.sampled_from(["t1", "t2", "t3", "t4", "t5", "t8"]), st.sampled_from(["1", "2", None]))
+
+
+def _python_speed(start, finish, lon1, lat1, lon2, lat2):
+    s, f = _python_time(start), _python_time(finish)
+    coords = [_python_decimal(c) for c in (lon1, lat1, lon2, lat2)]
+    if s is None or f is None:
+        return None
+    minutes = (f - s).total_seconds() / 60
+    if minutes == 0:
+        return 0.0
+    if any(c is None for c in coords):
+        return None
+    x1, y1, x2, y2 = coords
+    h = math.sin((y2 - y1) / 2) ** 2 + math.cos(y1) * math.cos(y2) * math.sin((x2 - x1) / 2) ** 2
+    h = min(max(h, 0.0), 1.0)
+    return 6371 * math.atan2(math.sqrt(h), math.sqrt(1 - h)) / minutes
+
+
+@settings(max_examples=int(os.environ.get("TRIPFLOW_EXAMPLES", "10")), deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_trip, min_size=1, max_size=25), st.lists(_vendor, max_size=12), st.integers(0, 6))
+def test_fastest_trips_match_brute_force(spark, trip_rows, vendor_rows, k):
+    from tripflow.plans import trips
+
+    raw = []
+    for trip_id, start, secs, lon1, lat1, lon2, lat2 in trip_rows:
+        s = _python_time(start)
+        finish = (s + dt.timedelta(seconds=secs)).strftime("%Y-%m-%d %H:%M:%S") if s else "2015-03-15 00:00:00"
+        raw.append((trip_id, start, finish, lon1, lat1, lon2, lat2, "1.0"))
+    names = "trip_id string, start_date string, finish_date string, start_longitude string, start_latitude string, " \
+            "finish_longitude string, finish_latitude string, cost string"
+    got = trips.fastest_trips(spark.createDataFrame(raw, names), spark.createDataFrame(vendor_rows, "trip_id string, vendor_id string"), k=k)
+
+    cutoff = dt.date(2015, 3, 10)
+    candidates = [(r[0], _python_speed(*r[1:7])) for r in raw if _python_time(r[1]) and _python_time(r[1]).date() > cutoff]
+    candidates.sort(key=lambda c: (c[1] is None, -(c[1] or 0.0), c[0]))
+    want = []
+    for trip_id, speed in candidates[:k]:
+        vendors = [v for t, v in vendor_rows if t == trip_id]
+        want += [(trip_id, speed, v) for v in vendors] if vendors else [(trip_id, speed, None)]
+
+    def norm(rows):
+        return sorted(((t, None if s is None else round(s, 6), v) for t, s, v in rows), key=str)
+
+    assert norm(tuple(r) for r in got.collect()) == norm(want)
