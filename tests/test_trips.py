@@ -154,3 +154,11 @@ def test_fastest_per_vendor_and_day_hour_cells(spark):
     assert cells[("2015-03-11", "00")] == (2, 10.0)
     assert cells[("2015-03-12", "09")] == (2, -2.5)
     assert cells[(None, None)] == (3, None)
+
+
+def test_vendor_speed_profile_edge_rows(spark):
+    got = {r.vendor_id: r for r in trips.vendor_speed_profile(raw_trips(spark), raw_vendors(spark)).collect()}
+    assert {k: v.trips for k, v in got.items()} == {"1": 2, "2": 3, None: 3}
+    assert got["2"].zero_share == pytest.approx(1 / 3)
+    assert got["2"].max_speed == pytest.approx(332880.92072, abs=1e-5)
+    assert got[None].avg_speed == pytest.approx((29.965088 - 89.895265) / 2, abs=1e-5)

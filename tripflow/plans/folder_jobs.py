@@ -66,6 +66,11 @@ def fastest_trips_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
     return trips.fastest_trips_by_vendor(_trips(spark, folder), _vendors(spark, folder))
 
 
+def vendor_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips after 2015-03-10, mean and maximum legacy speed and zero-length share per vendor label."""
+    return trips.vendor_speed_profile(_trips(spark, folder), _vendors(spark, folder))
+
+
 def trips_per_day_and_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Trip rows and mean minutes per start date and hour."""
     return trips.trips_per_day_and_hour(_trips(spark, folder))

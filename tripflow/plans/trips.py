@@ -220,6 +220,29 @@ def fastest_trips_by_vendor(
     return best.select("vendor_id", "rank", "trip_id", "speed")
 
 
+def vendor_speed_profile(
+    raw: DataFrame, vendors: DataFrame, after: str | _dt.date = DEFAULT_CUTOFF, formula: str = "legacy"
+) -> DataFrame:
+    """Per vendor label: ``trips`` after ``after``, ``avg_speed``, ``max_speed`` and ``zero_share``.
+
+    Each trip row counts once per vendor row of its id; trips without a
+    vendor row form the null label.  ``zero_share`` is the share of those
+    rows whose start and finish are the same second.  The speeds are
+    aggregated map-side, so a label holding most trips ships one partial
+    row per task.
+    """
+    typed = parse_trips(after_cutoff(raw, after))
+    secs = duration_seconds(F.col("start_ts"), F.col("finish_ts"))
+    scored = typed.select(F.col("trip_id"), trip_speed(typed, formula).alias("speed"), (secs == 0).alias("zero"))
+    labelled = left_join_skew_safe(scored, vendors.select("trip_id", "vendor_id"), "trip_id")
+    return labelled.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("speed").alias("avg_speed"),
+        F.max("speed").alias("max_speed"),
+        F.try_divide(F.count_if(F.coalesce(F.col("zero"), F.lit(False))), F.count(F.lit(1))).alias("zero_share"),
+    )
+
+
 def trips_per_day_and_hour(raw: DataFrame) -> DataFrame:
     """Trip rows and mean minutes per (start date, start hour); invalid starts in one null group."""
     start = parse_time("start_date")

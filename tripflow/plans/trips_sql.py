@@ -158,3 +158,10 @@ TRIPS_PER_DAY_AND_HOUR_SQL = f"""WITH {PARSED_TRIPS_CTE}
 SELECT CAST(start_ts AS DATE) AS start_day, lpad(CAST(hour(start_ts) AS VARCHAR), 2, '0') AS hour_of_day,
        count(*) AS trips, CAST(sum(secs) AS DOUBLE) / count(secs) / 60 AS avg_duration_min
 FROM trips GROUP BY 1, 2"""
+
+VENDOR_SPEED_PROFILE_SQL = f"""WITH {PARSED_TRIPS_CTE},
+labelled AS (SELECT t.speed_legacy AS speed, t.secs, v.vendor_id
+             FROM trips t LEFT JOIN trip_vendors v ON v.trip_id = t.trip_id WHERE t.after_cutoff)
+SELECT vendor_id, count(*) AS trips, avg(speed) AS avg_speed, max(speed) AS max_speed,
+       count(*) FILTER (WHERE secs = 0) / count(*) AS zero_share
+FROM labelled GROUP BY vendor_id"""
