@@ -162,3 +162,12 @@ def test_vendor_speed_profile_edge_rows(spark):
     assert got["2"].zero_share == pytest.approx(1 / 3)
     assert got["2"].max_speed == pytest.approx(332880.92072, abs=1e-5)
     assert got[None].avg_speed == pytest.approx((29.965088 - 89.895265) / 2, abs=1e-5)
+
+
+def test_lowest_ids_survive_heavy_repeats(spark, tmp_dir):
+    from tripflow.plans.folder_jobs import lowest_trip_ids
+
+    rows = [("a",)] * 100 + [("c",)] * 3 + [("b",), (None,), ("d",)]
+    spark.createDataFrame(rows, "trip_id string").write.parquet(os.path.join(tmp_dir, "trip_records.parquet"))
+    assert lowest_trip_ids(spark, tmp_dir, 3) == ["a", "b", "c"]
+    assert lowest_trip_ids(spark, tmp_dir, 10) == ["a", "b", "c", "d"]

@@ -92,9 +92,20 @@ def trips_after_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lowest_trip_ids(spark: SparkSession, folder: str, n: int = 3) -> list[str]:
-    """The ``n`` smallest distinct trip ids (a TakeOrdered over the id column)."""
-    ids = _trips(spark, folder).select("trip_id").distinct().orderBy("trip_id").limit(n).collect()
-    return [r.trip_id for r in ids]
+    """The ``n`` smallest distinct trip ids.
+
+    Takes the m smallest id values with a top-k (k rows per task, no shuffle)
+    and de-duplicates those few; any smaller id would be among them, so the
+    answer is exact.  m doubles only when repeats leave fewer than n ids.
+    """
+    ids = _trips(spark, folder).select("trip_id").filter(F.col("trip_id").isNotNull())
+    m = max(4 * n, 16)
+    while True:
+        rows = [r.trip_id for r in ids.orderBy("trip_id").limit(m).collect()]
+        distinct = sorted(set(rows))
+        if len(distinct) >= n or len(rows) < m:
+            return distinct[:n]
+        m *= 2
 
 
 def trips_in_list(spark: SparkSession, folder: str) -> DataFrame:
