@@ -70,3 +70,27 @@ def test_strict_parse_fails_naming_the_field(spark):
 def test_strict_parse_passes_clean_rows(spark):
     clean = raw_trips(spark).filter(F.col("trip_id").isin("a", "b", "c", "d"))
     assert trips.parse_trips(clean, strict=True).count() == 4
+
+
+def test_q1_and_q2_are_the_same_under_any_zone_or_ansi(spark, sf_tiny):
+    from tripflow.sources.files import read_table
+
+    def answers():
+        raw = read_table(spark, sf_tiny, "trip_records")
+        vendors = read_table(spark, sf_tiny, "trip_vendors")
+        hourly = sorted((tuple(r) for r in trips.hourly_duration(raw).collect()), key=str)
+        fastest = sorted((tuple(r) for r in trips.fastest_trips(raw, vendors).collect()), key=str)
+        return hourly, fastest
+
+    old_zone, old_ansi = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        base = answers()
+        for zone, ansi in [("Europe/Athens", "false"), ("America/New_York", "true"), ("Asia/Kolkata", "false")]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            assert answers() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_zone)
+        spark.conf.set("spark.sql.ansi.enabled", old_ansi)
