@@ -172,34 +172,42 @@ def map_user_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the ``name`` column of the person table."""
     return people.project_columns(_people(spark, folder), "name")
 
 
 def project_expressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's name and age plus one."""
     return people.project_expressions(_people(spark, folder))
 
 
 def filter_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """People older than 21."""
     return people.older_than(_people(spark, folder), 21)
 
 
 def teenager_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of people aged 13 to 19, answered in SQL over a session view."""
     return people.teenager_names(spark, _people(spark, folder))
 
 
 def group_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows per age; null age is its own group."""
     return people.count_by_age(_people(spark, folder))
 
 
 def sql_temp_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The person table registered as session view ``people`` and read back with SQL."""
     return people.query_view(spark, _people(spark, folder), "people", "SELECT * FROM people")
 
 
 def sql_global_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The person table shared as ``global_temp.people`` and read from a new session."""
     return people.query_global_view(spark, _people(spark, folder), "people")
 
 
 def drop_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Save ``people_bucketed``, drop it twice (the second drop is harmless), save again and read it."""
     return people.resave_after_drop(
         _people(spark, folder),
         "people_bucketed",
@@ -209,36 +217,44 @@ def drop_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_bucketed_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """The person table saved as ``people_bucketed``: 42 buckets on name, sorted by age."""
     return people.save_bucketed_by_name(_people(spark, folder), "people_bucketed", scratch_path(spark, "people-bucketed"))
 
 
 def sink_partitioned_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """The person table saved as ``people_partitioned_bucketed``: folders by colour, 42 buckets on name."""
     return people.save_partitioned_bucketed(
         _people(spark, folder), "people_partitioned_bucketed", scratch_path(spark, "people-part-bucketed")
     )
 
 
 def sink_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The person table written as one folder per favourite colour, read back."""
     return people.write_by_colour(_people(spark, folder), scratch_path(spark, "people-by-colour"))
 
 
 def sink_generic(spark: SparkSession, folder: str) -> DataFrame:
+    """Name and favourite colour saved as Parquet and read back."""
     return people.save_columns(_people(spark, folder), scratch_path(spark, "people-columns"))
 
 
 def sink_orc_options(spark: SparkSession, folder: str) -> DataFrame:
+    """The person table written as ORC with a colour bloom filter, read back."""
     return people.write_orc_indexed(_people(spark, folder), scratch_path(spark, "people-orc"))
 
 
 def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The person table read from Parquet with its stored schema."""
     return spark.read.parquet(f"{folder}/people.parquet")
 
 
 def scan_generic(spark: SparkSession, folder: str) -> DataFrame:
+    """The person table read by the generic loader with no format named (Parquet)."""
     return read_generic(spark, f"{folder}/people.parquet")
 
 
 def sql_on_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The person Parquet file queried in SQL by its path."""
     return sql_on_file(spark, f"{folder}/people.parquet")
 
 
@@ -246,18 +262,22 @@ def sql_on_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_to_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """``name, age`` lines as text names and whole-number ages."""
     return lines_to_typed_table(read_table(spark, folder, "people_lines"))
 
 
 def lines_to_dynamic(spark: SparkSession, folder: str) -> DataFrame:
+    """``name, age`` lines as text columns named at run time."""
     return lines_to_dynamic_table(read_table(spark, folder, "people_lines"), "name age")
 
 
 def teen_names_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``Name: <name>`` for every line aged 13 to 19."""
     return people.teen_report_lines(read_table(spark, folder, "people_lines"))
 
 
 def parse_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile JSON lines as a nested address record and a name."""
     return parse_json_strings(read_table(spark, folder, "profile_json")).select("address", "name")
 
 
@@ -265,14 +285,17 @@ def parse_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each word over all feed lines."""
     return feed.feed_word_count(read_table(spark, folder, "text_feed"))
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent feed words."""
     return feed.feed_top_words(read_table(spark, folder, "text_feed"), 20)
 
 
 def feed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every space-separated piece of every feed line with its position."""
     return feed.feed_tokens(read_table(spark, folder, "text_feed")).select(
         "file_name", "line_no", F.col("position").cast("int").alias("position"), "word"
     )
