@@ -171,3 +171,16 @@ def test_lowest_ids_survive_heavy_repeats(spark, tmp_dir):
     spark.createDataFrame(rows, "trip_id string").write.parquet(os.path.join(tmp_dir, "trip_records.parquet"))
     assert lowest_trip_ids(spark, tmp_dir, 3) == ["a", "b", "c"]
     assert lowest_trip_ids(spark, tmp_dir, 10) == ["a", "b", "c", "d"]
+
+
+def test_command_line_runs_the_jobs(spark, tmp_dir, capsys):
+    from tripflow.__main__ import main
+
+    trips_txt = write_lines(os.path.join(tmp_dir, "trips"), TRIP_LINES)
+    vendors_txt = write_lines(os.path.join(tmp_dir, "vendors"), VENDOR_LINES)
+    assert main(["hourly-duration", "--trips", trips_txt, "--out", os.path.join(tmp_dir, "q1"), "--format", "text"], spark) == 0
+    assert main(["fastest-trips", "--trips", trips_txt, "--vendors", vendors_txt, "--out", os.path.join(tmp_dir, "q2"),
+                 "--format", "csv", "-k", "2"], spark) == 0
+    out = capsys.readouterr().out
+    assert "hourly-duration: 7 rows published" in out and "fastest-trips: 2 rows published" in out
+    assert spark.read.text(os.path.join(tmp_dir, "q1")).first().value == "HourOfDay\tAverageTripDuration"
