@@ -33,3 +33,10 @@ def test_parquet_save_modes(spark, tmp_dir):
     assert spark.read.parquet(out).count() == 6
     write_parquet(df, out, mode="overwrite")
     assert spark.read.parquet(out).count() == 3
+
+
+def test_jdbc_partitioned_read_needs_all_bounds(spark):
+    from tripflow.sources.jdbc import read_jdbc
+
+    with pytest.raises(ValueError, match="lower_bound"):
+        read_jdbc(spark, "jdbc:none://nowhere", "people", partition_column="id", lower_bound=0)
