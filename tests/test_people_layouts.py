@@ -125,10 +125,10 @@ def test_json_strings_to_nested_records(spark):
     # Made-up profile lines, one cut short.
     values = ['{"name":"A","address":{"city":"X","state":"NY"}}', ' { "address" : null , "name" : "B" } ',
               '{"address":{"state":"ny","city":null},"name":"C","zip":"1"}', '{"name":"D","address":{"city":"Y"',
-              '{"name":"E","address":{"city":']
+              '{"name":"E","address":{"city":', '{"name":"F"} trailing', '{"name":"G","address":{"city":"Z"}}}']
     df = spark.createDataFrame([(v,) for v in values], "value string")
     rows = [(r.name, None if r.address is None else tuple(r.address)) for r in parse_json_strings(df).collect()]
-    assert rows == [("A", ("X", "NY")), ("B", None), ("C", (None, "ny")), (None, None), (None, None)]
+    assert rows == [("A", ("X", "NY")), ("B", None), ("C", (None, "ny")), (None, None), (None, None), (None, None), (None, None)]
 
 
 def test_merged_schema_and_partition_discovery(spark, tmp_dir):

@@ -49,10 +49,10 @@ def parse_json_strings(lines: DataFrame, schema: str = PROFILE_SCHEMA, value: st
     """Parse one JSON object per row into the columns of ``schema``.
 
     Field order and white space do not matter and unknown fields are ignored.
-    Text that is not valid JSON (a line cut short, say) gives nulls in every
-    column and never fails the job: the parser's corrupt-record marker is
-    checked, so fields read before the break are not returned as a partial
-    record.
+    Text that is not valid JSON (a line cut short, or with text after the
+    object) gives nulls in every column and never fails the job: the parser's
+    corrupt-record marker and a whole-line check are both applied, so fields
+    read before the break are not returned as a partial record.
     """
     fields = [f.name for f in StructType.fromDDL(schema).fields]
     parsed = F.from_json(
@@ -60,6 +60,9 @@ def parse_json_strings(lines: DataFrame, schema: str = PROFILE_SCHEMA, value: st
         f"{schema}, {_CORRUPT} string",
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
     )
-    record = lines.select(parsed.alias("_record"))
-    ok = F.col(f"_record.{_CORRUPT}").isNull()
+    # The parser stops after the first value, so text after it (``{...} junk``)
+    # is caught by reading the whole line as the only element of an array.
+    whole = F.json_array_length(F.concat(F.lit("["), F.col(value), F.lit("]"))) == F.lit(1)
+    record = lines.select(parsed.alias("_record"), whole.alias("_whole"))
+    ok = F.col(f"_record.{_CORRUPT}").isNull() & F.coalesce(F.col("_whole"), F.lit(False))
     return record.select(*[F.when(ok, F.col(f"_record.{name}")).alias(name) for name in fields])
