@@ -138,3 +138,28 @@ def test_fastest_trips_match_brute_force(spark, trip_rows, vendor_rows, k):
         return sorted(((t, None if s is None else round(s, 6), v) for t, s, v in rows), key=str)
 
     assert norm(tuple(r) for r in got.collect()) == norm(want)
+
+
+_piece = st.sampled_from(["Ann", " Bob ", "\tCy", "", "12", " 15\t", "-3", "+7", "abc", "3.5", "1e2", "-", "99999999999",
+                          "99999999999999999999", "Zoë"])
+_person_line = st.lists(_piece, min_size=1, max_size=4).map(",".join)
+
+
+def _python_typed(line):
+    parts = line.split(",")
+    name = parts[0]
+    age = None
+    if len(parts) > 1:
+        text = parts[1].strip(" \t")
+        if re.fullmatch(r"[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63:
+            age = int(text)
+    return name, age
+
+
+@SETTINGS
+@given(st.lists(_person_line, min_size=1, max_size=80))
+def test_typed_lines_match_python(spark, lines):
+    from tripflow.sources.lines import lines_to_typed_table
+
+    df = spark.createDataFrame([(x,) for x in lines], "value string")
+    assert [tuple(r) for r in lines_to_typed_table(df).collect()] == [_python_typed(x) for x in lines]
