@@ -94,3 +94,17 @@ def test_q1_and_q2_are_the_same_under_any_zone_or_ansi(spark, sf_tiny):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old_zone)
         spark.conf.set("spark.sql.ansi.enabled", old_ansi)
+
+
+@pytest.mark.parametrize("zone", ["Europe/Athens", "UTC", "Pacific/Kiritimati"])
+def test_epoch_seconds_ignore_the_session_zone(spark, zone):
+    from tripflow.functions.temporal import epoch_seconds
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([("2015-03-29 03:50:00",), ("1969-12-31 23:59:59",), (None,)], "t string")
+        got = [r.s for r in df.select(epoch_seconds(parse_time("t")).alias("s")).collect()]
+        assert got == [1427601000, -1, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

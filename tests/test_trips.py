@@ -184,3 +184,17 @@ def test_command_line_runs_the_jobs(spark, tmp_dir, capsys):
     out = capsys.readouterr().out
     assert "hourly-duration: 7 rows published" in out and "fastest-trips: 2 rows published" in out
     assert spark.read.text(os.path.join(tmp_dir, "q1")).first().value == "HourOfDay\tAverageTripDuration"
+
+
+@pytest.mark.parametrize("zone", ["Europe/Athens", "Pacific/Kiritimati", "America/Los_Angeles"])
+def test_typed_fastest_trips_ignore_the_session_zone(spark, tmp_dir, zone):
+    trips_txt = write_lines(os.path.join(tmp_dir, "trips"), TRIP_LINES)
+    typed = jobs.csv_to_typed_parquet(spark, trips_txt, os.path.join(tmp_dir, "typed"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = sorted((r.TripID, r.VendorID) for r in trips.fastest_trips_typed(typed, raw_vendors(spark), k=7).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    # c starts on the cutoff day and must stay out; a and b start at the first second after it.
+    assert [t for t, _ in got].count("c") == 0 and ("a", "1") in got and ("b", "2") in got

@@ -22,6 +22,24 @@ def duration_seconds(start: Column, finish: Column) -> Column:
     return (finish - start).cast(_SECONDS).cast("long")
 
 
+def zoneless_literal(text: str) -> Column:
+    """A TIMESTAMP_NTZ constant from ``yyyy-MM-dd HH:mm:ss`` text.
+
+    Built from text on purpose: a Python ``datetime`` literal enters Spark as a
+    session-zone timestamp, and casting that to a zoneless one shifts it.
+    """
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a zoneless time, as wall-clock readings.
+
+    Computed as a difference of zoneless times, so the session time zone
+    never enters; null stays null.
+    """
+    return duration_seconds(zoneless_literal("1970-01-01 00:00:00"), ts)
+
+
 def duration_minutes(start: Column, finish: Column) -> Column:
     """Signed fractional minutes from ``start`` to ``finish``."""
     return duration_seconds(start, finish) / F.lit(60.0)

@@ -33,6 +33,7 @@ from tripflow.functions.temporal import (
     first_text_after,
     hour_label,
     start_day,
+    zoneless_literal,
 )
 from tripflow.operators.relational import (
     count_with_distinct,
@@ -136,7 +137,7 @@ def fastest_trips_typed(
     """
     start = F.col("start_ts")
     next_day = as_date_plus_one(after)
-    bound = F.lit(_dt.datetime.combine(next_day, _dt.time())).cast("timestamp_ntz")
+    bound = zoneless_literal(f"{next_day.isoformat()} 00:00:00")
     candidates = typed.filter(start >= bound)
     if "start_day" in typed.columns:
         candidates = candidates.filter(F.col("start_day") >= F.lit(next_day))
