@@ -31,13 +31,20 @@ def test_top_k_is_not_a_full_sort_and_pushes_the_date_bound(spark, sf_small):
     assert "cost" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_vendor_lookup_filters_the_scan(spark, sf_small):
+def test_vendor_lookup_filters_the_scan(spark, sf_small, monkeypatch):
+    from tripflow.operators import relational
+
     raw = read_table(spark, sf_small, "trip_records")
     vendors = read_table(spark, sf_small, "trip_vendors")
+    # Small answers are finished on the driver and scan nothing more.
+    local = _plan(trips.fastest_trips(raw, vendors))
+    assert "trip_records" not in local and "trip_vendors" not in local
+    # The distributed path: the ranked ids filter the vendor scan, trips are not scanned again.
+    monkeypatch.setattr(relational, "_finish_locally", lambda *args: None)
     plan = _plan(trips.fastest_trips(raw, vendors))
     vendor_scan = [line for line in plan.split("\n") if "trip_vendors" in line]
-    assert vendor_scan and all("PushedFilters: [In(trip_id" in line or "In(trip_id" in line for line in vendor_scan)
-    assert plan.count("trip_records") == 0  # the ranked rows are already materialised
+    assert vendor_scan and all("In(trip_id" in line for line in vendor_scan)
+    assert "trip_records" not in plan
 
 
 def test_shared_folder_comes_from_the_session(spark):

@@ -31,6 +31,10 @@ def test_lookup_of_a_hot_key_equals_left_join(spark, monkeypatch):
     left, right = _skewed(spark)
     small = left.filter(F.col("trip_id").isin(HOT, "no-vendor", "200000000007"))
     expected = _bag(small.join(right, "trip_id", "left"))
+    # The hot key has more copies than the local limit: the distributed path.
+    assert _bag(left_lookup_few(small, right, "trip_id")) == expected
+    # Raise the limit: the same answer assembled on the driver.
+    monkeypatch.setattr(relational, "LOCAL_RESULT_LIMIT", 10**6)
     assert _bag(left_lookup_few(small, right, "trip_id")) == expected
     monkeypatch.setattr(relational, "INLINE_KEY_LIMIT", 1)
     assert _bag(left_lookup_few(small, right, "trip_id")) == expected

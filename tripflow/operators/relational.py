@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tripflow.session import shared_dir
 
@@ -42,6 +43,9 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
 # Copies of one row produced by one generator row when expanding counted rows.
 COPIES_PER_CHUNK = 10_000
 
+# A lookup whose matches count at most this many rows is finished on the driver.
+LOCAL_RESULT_LIMIT = 100_000
+
 
 def expand_copies(df: DataFrame, copies: str) -> DataFrame:
     """Repeat each row ``copies`` times (null or 0 counts as once), then drop the column.
@@ -99,9 +103,45 @@ def left_lookup_few(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
         fixed = small.checkpoint(eager=True)
         matches = large.join(fixed.select(key).distinct(), key, "left_semi")
     counted = matches.groupBy(*large.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if len(rows) <= INLINE_KEY_LIMIT:
+        local = _finish_locally(rows, small, counted, large, key)
+        if local is not None:
+            return local
     return expand_copies(fixed.join(counted, key, "left"), "_copies")
 
 
+def _finish_locally(rows, small: DataFrame, counted: DataFrame, large: DataFrame, key: str) -> DataFrame | None:
+    """The lookup's result built from collected rows, if its size is provably small.
+
+    Collects at most :data:`INLINE_KEY_LIMIT` + 1 counted rows; when they fit
+    and their copies add up to at most :data:`LOCAL_RESULT_LIMIT` rows, the
+    joined rows are assembled here, saving the distributed join and
+    expansion stages.  Otherwise returns None and the caller stays distributed.
+    """
+    found = counted.limit(INLINE_KEY_LIMIT + 1).collect()
+    if len(found) > INLINE_KEY_LIMIT or sum(r["_copies"] for r in found) > LOCAL_RESULT_LIMIT:
+        return None
+    others = [c for c in large.columns if c != key]
+    by_key: dict = {}
+    for r in found:
+        by_key.setdefault(r[key], []).append(r)
+    out = []
+    for r in rows:
+        values = [r[c] for c in small.columns if c != key]
+        partners = by_key.get(r[key]) if r[key] is not None else None
+        if not partners:
+            out.append((r[key], *values, *[None] * len(others)))
+            continue
+        for p in partners:
+            out.extend([(r[key], *values, *[p[c] for c in others])] * p["_copies"])
+    schema = StructType(
+        [small.schema[key]]
+        + [small.schema[c] for c in small.columns if c != key]
+        + [StructField(c, large.schema[c].dataType, True) for c in others]
+    )
+    return small.sparkSession.createDataFrame(out, schema)
+
+
 def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left`` LEFT OUTER JOIN ``right`` on ``key``, robust to a hot key on either side.
 
