@@ -77,3 +77,15 @@ def test_top_k_per_group_matches_pandas_on_a_hot_group(spark):
     assert got == want
     plan = top_k_per_group(df, ["g"], 3, [F.col("v").desc()])._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_spread_narrow_input_only_touches_under_split_inputs(spark):
+    from tripflow.operators.relational import spread_narrow_input
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(1000).coalesce(1).withColumn("v", F.col("id") % 7)
+    spread = spread_narrow_input(narrow)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(tuple(r) for r in spread.collect()) == sorted(tuple(r) for r in narrow.collect())
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_narrow_input(wide) is wide

@@ -1,5 +1,6 @@
 """Reusable relational steps with a scale-aware physical shape.
 
+* :func:`spread_narrow_input` spreads an under-split input over the cores.
 * :func:`top_k` keeps the k best rows per task and merges k x tasks rows, never
   sorting the whole input.
 * :func:`left_lookup_few` attaches the rows of a fact-sized table to a handful of
@@ -28,6 +29,21 @@ from tripflow.session import shared_dir
 INLINE_KEY_LIMIT = 10_000
 
 
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Hash rows over the cluster's cores when ``df`` arrives in fewer partitions.
+
+    An unsplittable input (one compressed file, one Parquet row group) is read
+    by a single task, which then does all of the per-row work that follows.
+    When the input already has at least as many partitions as cores, the plan
+    is returned unchanged, so large inputs pay nothing.  Hashing on all
+    columns is deterministic, so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(c) for c in df.columns])
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``.
 
