@@ -29,19 +29,22 @@ from tripflow.session import shared_dir
 INLINE_KEY_LIMIT = 10_000
 
 
-def spread_narrow_input(df: DataFrame) -> DataFrame:
+def spread_narrow_input(df: DataFrame, *by: str) -> DataFrame:
     """Hash rows over the cluster's cores when ``df`` arrives in fewer partitions.
 
     An unsplittable input (one compressed file, one Parquet row group) is read
     by a single task, which then does all of the per-row work that follows.
     When the input already has at least as many partitions as cores, the plan
-    is returned unchanged, so large inputs pay nothing.  Hashing on all
-    columns is deterministic, so a retried task sees the same rows.
+    is returned unchanged, so large inputs pay nothing.  Rows are hashed on
+    ``by`` (all columns when empty): deterministic, so a retried task sees the
+    same rows, and naming columns the caller needs anyway keeps the scan
+    pruned.  Worth it only before costly per-row work; cheap aggregations
+    are faster without the extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *[F.col(c) for c in df.columns])
+    return df.repartition(cores, *[F.col(c) for c in (by or df.columns)])
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:

@@ -190,7 +190,7 @@ def fastest_trips(
     broadcast whole.  An input read by fewer tasks than there are cores is
     first spread over the cores, as the per-row trigonometry dominates.
     """
-    typed = parse_trips(spread_narrow_input(after_cutoff(raw, after)))
+    typed = parse_trips(spread_narrow_input(after_cutoff(raw, after), "trip_id", "start_date"))
     scored = typed.select(F.col("trip_id"), trip_speed(typed, formula).alias("speed"))
     best = top_k(scored, k, [F.col("speed").desc_nulls_last(), F.col("trip_id").asc_nulls_last()])
     joined = left_lookup_few(best, vendors.select("trip_id", "vendor_id"), "trip_id")
@@ -214,7 +214,7 @@ def fastest_trips_by_vendor(
     k rows per label and task before its shuffle, so the busiest label never
     funnels all its trips into one task.
     """
-    typed = parse_trips(spread_narrow_input(after_cutoff(raw, after)))
+    typed = parse_trips(spread_narrow_input(after_cutoff(raw, after), "trip_id", "start_date"))
     scored = typed.select(F.col("trip_id"), trip_speed(typed, formula).alias("speed"))
     labelled = left_join_skew_safe(scored, vendors.select("trip_id", "vendor_id"), "trip_id")
     best = top_k_per_group(
@@ -234,7 +234,7 @@ def vendor_speed_profile(
     aggregated map-side, so a label holding most trips ships one partial
     row per task.
     """
-    typed = parse_trips(spread_narrow_input(after_cutoff(raw, after)))
+    typed = parse_trips(spread_narrow_input(after_cutoff(raw, after), "trip_id", "start_date"))
     secs = duration_seconds(F.col("start_ts"), F.col("finish_ts"))
     scored = typed.select(F.col("trip_id"), trip_speed(typed, formula).alias("speed"), (secs == 0).alias("zero"))
     labelled = left_join_skew_safe(scored, vendors.select("trip_id", "vendor_id"), "trip_id")
