@@ -86,6 +86,8 @@ def read_raw(spark: SparkSession, path: str, kind: str, fmt: str) -> DataFrame:
             # Output of csv_to_parquet keeps the declared CSV column names.
             return stored.select(*declared).toDF(*names)
         return stored.select(*names)
+    if (kind, fmt) not in readers:
+        raise ValueError(f"unknown input {kind!r} in format {fmt!r}; use parquet, csv or text")
     return readers[(kind, fmt)](spark, path)
 
 
