@@ -39,7 +39,9 @@ def spread_narrow_input(df: DataFrame, *by: str) -> DataFrame:
     ``by`` (all columns when empty): deterministic, so a retried task sees the
     same rows, and naming columns the caller needs anyway keeps the scan
     pruned.  Worth it only before costly per-row work; cheap aggregations
-    are faster without the extra shuffle.
+    are faster without the extra shuffle.  Pass a frame read straight from a
+    scan (filters and projections are fine): counting the partitions of a
+    frame that already contains a shuffle would run the stages before it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
