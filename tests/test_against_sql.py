@@ -16,6 +16,7 @@ CASES = {
     "fastest_trips_by_vendor": trips_sql.FASTEST_TRIPS_BY_VENDOR_SQL,
     "trips_per_day_and_hour": trips_sql.TRIPS_PER_DAY_AND_HOUR_SQL,
     "vendor_speed_profile": trips_sql.VENDOR_SPEED_PROFILE_SQL,
+    "vendor_daily_counts": trips_sql.VENDOR_DAILY_COUNTS_SQL,
     "hourly_duration_typed": trips_sql.HOURLY_DURATION_SQL,
     "fastest_trips_typed": trips_sql.FASTEST_TRIPS_SQL,
     "trip_metrics": trips_sql.TRIP_METRICS_SQL,

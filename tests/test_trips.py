@@ -198,3 +198,11 @@ def test_typed_fastest_trips_ignore_the_session_zone(spark, tmp_dir, zone):
         spark.conf.set("spark.sql.session.timeZone", old)
     # c starts on the cutoff day and must stay out; a and b start at the first second after it.
     assert [t for t, _ in got].count("c") == 0 and ("a", "1") in got and ("b", "2") in got
+
+
+def test_vendor_daily_counts_edge_rows(spark):
+    got = {(r.vendor_id, r.start_day and r.start_day.isoformat()): r.trips
+           for r in trips.vendor_daily_counts(raw_trips(spark), raw_vendors(spark)).collect()}
+    assert got[("1", "2015-03-11")] == 2 and got[("2", "2015-03-11")] == 1
+    assert got[(None, None)] == 3 and got[(None, "2015-03-10")] == 1
+    assert sum(got.values()) == 12

@@ -71,6 +71,11 @@ def vendor_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
     return trips.vendor_speed_profile(_trips(spark, folder), _vendors(spark, folder))
 
 
+def vendor_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip rows per vendor label and start date."""
+    return trips.vendor_daily_counts(_trips(spark, folder), _vendors(spark, folder))
+
+
 def trips_per_day_and_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Trip rows and mean minutes per start date and hour."""
     return trips.trips_per_day_and_hour(_trips(spark, folder))

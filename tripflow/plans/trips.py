@@ -246,6 +246,18 @@ def vendor_speed_profile(
     )
 
 
+def vendor_daily_counts(raw: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Trip rows per vendor label and calendar start date: ``vendor_id, start_day, trips``.
+
+    Each trip row counts once per vendor row of its id; trips without a
+    vendor row form the null label and invalid starts the null date.  The
+    join is skew-safe and the count combines map-side.
+    """
+    days = raw.select("trip_id", start_day(parse_time("start_date")).alias("start_day"))
+    labelled = left_join_skew_safe(days, vendors.select("trip_id", "vendor_id"), "trip_id")
+    return labelled.groupBy("vendor_id", "start_day").agg(F.count(F.lit(1)).alias("trips"))
+
+
 def trips_per_day_and_hour(raw: DataFrame) -> DataFrame:
     """Trip rows and mean minutes per (start date, start hour); invalid starts in one null group."""
     start = parse_time("start_date")

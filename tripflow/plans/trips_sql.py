@@ -165,3 +165,8 @@ labelled AS (SELECT t.speed_legacy AS speed, t.secs, v.vendor_id
 SELECT vendor_id, count(*) AS trips, avg(speed) AS avg_speed, max(speed) AS max_speed,
        count(*) FILTER (WHERE secs = 0) / count(*) AS zero_share
 FROM labelled GROUP BY vendor_id"""
+
+VENDOR_DAILY_COUNTS_SQL = f"""WITH {PARSED_TRIPS_CTE}
+SELECT v.vendor_id, CAST(t.start_ts AS DATE) AS start_day, count(*) AS trips
+FROM trips t LEFT JOIN trip_vendors v ON v.trip_id = t.trip_id
+GROUP BY 1, 2"""
