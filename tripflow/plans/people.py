@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.relational import group_count
 from tripflow.sinks.files import save_bucketed_table, save_generic, write_orc_with_options, write_partitioned
 from tripflow.sources.lines import lines_to_typed_table
 
@@ -38,7 +39,7 @@ def age_between(people: DataFrame, low: int = 13, high: int = 19) -> DataFrame:
 
 def count_by_age(people: DataFrame) -> DataFrame:
     """Rows per age value; null age is its own group."""
-    return people.groupBy("age").count()
+    return group_count(people, "age")
 
 
 def register_view(df: DataFrame, name: str) -> None:
