@@ -142,3 +142,18 @@ def test_merged_schema_and_partition_discovery(spark, tmp_dir):
     assert dict(merged.dtypes)["key"] == "int"
     rows = {r.single: (r.double, r.triple, r.key) for r in merged.collect()}
     assert rows[3] == (9, None, 1) and rows[7] == (None, 343, 2) and len(rows) == 10
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, folks, tmp_dir):
+    a = people.save_bucketed_by_name(folks, "people_bucketed_a", os.path.join(tmp_dir, "ba"))
+    b = people.save_bucketed_by_name(folks.select("id", "name", "age", "favorite_color", "comments"), "people_bucketed_b", os.path.join(tmp_dir, "bb"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = a.alias("a").join(b.alias("b"), "name")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == folks.alias("x").join(folks.alias("y"), "name").count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        people.drop_table(spark, "people_bucketed_a")
+        people.drop_table(spark, "people_bucketed_b")
