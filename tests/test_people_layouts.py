@@ -54,7 +54,9 @@ def test_partitioned_write_keeps_exact_values(spark, folks, tmp_dir):
     assert _rows(back, folks.columns) == _rows(folks)
     folders = set(os.listdir(out))
     assert {"favorite_color=red", "favorite_color=Red", "favorite_color=RED", "favorite_color=__HIVE_DEFAULT_PARTITION__"} <= folders
-    assert back.filter(F.col("favorite_color") == "red").count() == 2
+    red = back.filter(F.col("favorite_color") == "red")
+    assert red.count() == 2
+    assert "PartitionFilters: [isnotnull(favorite_color" in red._jdf.queryExecution().executedPlan().toString()
     data_files = [f for f in os.listdir(os.path.join(out, "favorite_color=red")) if f.endswith(".parquet")]
     assert "favorite_color" not in spark.read.parquet(os.path.join(out, "favorite_color=red", data_files[0])).columns
 
