@@ -94,10 +94,23 @@ def test_generic_save_modes_and_formats(spark, folks, tmp_dir):
 
 
 def test_orc_options_reach_the_files(spark, folks, tmp_dir):
+    import glob
+
     out = os.path.join(tmp_dir, "orc")
-    back = people.write_orc_indexed(folks, out)
+    back = people.write_orc_indexed(folks.coalesce(1), out)
     assert _rows(back) == _rows(folks)
     assert back.filter(F.col("favorite_color") == "red").count() == 2
+    # Read the stripe footer: a bloom filter stream for favorite_color only (column 4 after
+    # the root struct), and dictionary encoding for every string column (threshold 1.0).
+    jvm = spark._jvm
+    orc_file = glob.glob(os.path.join(out, "*.orc"))[0]
+    reader = jvm.org.apache.orc.OrcFile.createReader(
+        jvm.org.apache.hadoop.fs.Path(orc_file), jvm.org.apache.orc.OrcFile.readerOptions(spark._jsc.hadoopConfiguration())
+    )
+    footer = reader.rows().readStripeFooter(reader.getStripes().get(0))
+    streams = {(str(s.getKind()), s.getColumn()) for s in footer.getStreamsList()}
+    assert {c for k, c in streams if k.startswith("BLOOM_FILTER")} == {4}
+    assert {c for k, c in streams if k == "DICTIONARY_DATA"} == {2, 4, 5}
 
 
 def test_json_round_trip_infers_long_and_nulls(spark, folks, tmp_dir):
