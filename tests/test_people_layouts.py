@@ -172,3 +172,17 @@ def test_bucketed_tables_join_without_a_shuffle(spark, folks, tmp_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         people.drop_table(spark, "people_bucketed_a")
         people.drop_table(spark, "people_bucketed_b")
+
+
+def test_each_name_lies_in_one_bucket(spark, tmp_dir):
+    # Made-up names with case and padding variants, many rows each.
+    names = ["Ann", "ann", " Ann", "Bo", "Cy\t", "Dé"]
+    rows = [(i, names[i % len(names)], i % 90, "red", None) for i in range(600)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    table = people.save_bucketed_by_name(df, "people_bucket_check", os.path.join(tmp_dir, "bk"))
+    placed = table.select("name", F.regexp_extract(F.input_file_name(), r"_(\d{5})\.", 1).alias("bucket"))
+    assert placed.filter(F.col("bucket") == "").count() == 0
+    per_name = {r.name: r.buckets for r in placed.groupBy("name").agg(F.countDistinct("bucket").alias("buckets")).collect()}
+    assert per_name == {n: 1 for n in names}
+    assert placed.select("bucket").distinct().count() > 1
+    people.drop_table(spark, "people_bucket_check")
