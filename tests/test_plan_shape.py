@@ -25,10 +25,15 @@ def test_top_k_is_not_a_full_sort_and_pushes_the_date_bound(spark, sf_small):
     best = typed.select("trip_id", trips.trip_speed(typed).alias("speed")).orderBy(
         F.col("speed").desc_nulls_last(), "trip_id"
     ).limit(5)
-    plan = _plan(best)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(best)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "TakeOrderedAndProject" in plan
     assert "GreaterThanOrEqual(start_date,2015-03-11)" in plan
-    assert "cost" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert schema.endswith("finish_latitude:string>") and "cost" not in schema
 
 
 def test_vendor_lookup_filters_the_scan(spark, sf_small, monkeypatch):
