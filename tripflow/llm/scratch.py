@@ -1,0 +1,19 @@
+"""Intermediate tables in the folder that the whole cluster shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tripflow.session import scratch_path
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` once under ``spark.checkpoint.dir`` and read it back.
+
+    Later jobs start from these files, so what they need survives lost
+    executors and is not computed again.  The files stay until the folder is
+    cleaned, because results read from them are evaluated lazily.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
