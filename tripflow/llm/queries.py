@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import html, packing, pseudonyms, quality, toxicity
+from tripflow.llm import html, mixing, neighbours, packing, pseudonyms, quality, repeats, set_join, toxicity, vector_dedup
 from tripflow.sources.files import read_table
 
 #: Key for runs without one of their own; set PSEUDONYM_KEY where pseudonyms must not be traceable.
@@ -57,3 +57,30 @@ def text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents with personal values replaced by pseudonyms."""
     return pseudonyms.pseudonymise(read_table(spark, tables, "documents"), os.environ.get("PSEUDONYM_KEY", DEFAULT_KEY))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Classes of vectors with a cosine of 0.9 or more."""
+    return vector_dedup.link_vectors(read_table(spark, tables, "embeddings"), 0.9)
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What 100-byte strings that occur earlier leave of every document."""
+    kept = repeats.remove_repeats(read_table(spark, tables, "documents"), 100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Classes of documents that share 85 % of their four-word shingles or more."""
+    return set_join.link_documents(read_table(spark, tables, "documents"), words=4, percent=85)
+
+
+def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The place of every document in a mix of all sources, larger ones held back by the root of their size."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "source", F.octet_length("text").alias("n_bytes"))
+    return mixing.mix_sources(docs, F.col("n_bytes")).select("doc_id", "source", "n_bytes", "mix.place", "mix.within")
