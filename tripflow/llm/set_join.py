@@ -7,14 +7,18 @@ How many segments there are depends on the size band.  Which segments are looked
 up depends on their cost: each set leaves out as many as ``spare`` of its most
 crowded ones (those that everyone shares), which can't hide a pair, because
 the cheapest segment that two alike sets share is among the costliest ``spare``
-of neither.  Pairs that meet are compared shingle by shingle.
+of neither.  Of the pairs that meet, most are ruled out by sketches in which each
+shingle flips one bit: sets differ in at least as many shingles as their sketches
+do in bits.  The others are compared shingle by shingle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.grouped import components
@@ -49,6 +53,24 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+#: Longs in a sketch of a set.
+SKETCH = 16
+
+
+def set_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits flipped once for each shingle that a hash puts there."""
+    bits = np.bincount((mixed(shingles) >> np.uint64(20)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+    return np.packbits(bits.astype(np.uint8), bitorder="little").view("<i8")
+
+
+def _may_be_alike(percent: int, a: str, b: str) -> Column:
+    """Whether sizes and sketches of two sets (columns ``n_*``, ``sketch_*``) allow the similarity; never wrongly false."""
+    apart = reduce(Column.__add__, (F.bit_count(F.get(f"sketch_{a}", i).bitwiseXOR(F.get(f"sketch_{b}", i))) for i in range(SKETCH)))
+    sizes = F.col(f"n_{a}") + F.col(f"n_{b}")
+    close = F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * percent
+    return close & (apart * (100 + percent) <= sizes * (100 - percent))
+
+
 class Bands:
     """Size bands for a similarity of ``percent`` hundredths.
 
@@ -103,8 +125,9 @@ def _names(words: int):
             for first, stop in row_slices(batch.column("text")):
                 sets = shingle_sets(batch.column("text")[first:stop], words)
                 names = [set_name(x) if len(x) else None for x in sets]
+                sketches = pa.array([set_sketch(x) for x in sets], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[first:stop], pa.array(map(len, sets), pa.int64()), pa.array(names, pa.int64())], ["doc_id", "n_shingles", "name"]
+                    [batch.column("doc_id")[first:stop], pa.array(map(len, sets), pa.int64()), pa.array(names, pa.int64()), sketches], ["doc_id", "n_shingles", "name", "sketch"]
                 )
 
     return name
@@ -195,7 +218,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     texts are one set and always linked.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = stored(texts.mapInArrow(_names(words), "doc_id long, n_shingles long, name long"), "sets")
+    sets = stored(texts.mapInArrow(_names(words), "doc_id long, n_shingles long, name long, sketch array<long>"), "sets")
     signed = texts.where("doc_id is not null").select("text").mapInArrow(_signatures(words, percent), "signature long, name long, mark int")
     shared = stored(signed.repartition("signature").sortWithinPartitions("signature", "name").mapInArrow(_shared, "signature long, name long, mark int"), "shared")
 
@@ -203,11 +226,19 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     cost = F.row_number().over(Window.partitionBy("name", "mark").orderBy(F.desc("crowd"), "signature"))
     looked_up = stored(shared.join(crowd, "signature").withColumn("cost", cost).where("cost > mark % 8").select("signature", "name", "crowd"), "looked-up")
 
-    firsts = sets.where("doc_id is not null").join(looked_up.select("name").distinct(), "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    packed = texts.mapInArrow(_packed, "doc_id long, size long, packed binary").join(firsts, "doc_id").dropDuplicates(["name"])
-    packed = stored(packed.select("name", "size", "packed"), "texts")
+    met = sets.where("doc_id is not null").join(looked_up.select("name").distinct(), "name")
+    met = stored(met.groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "met")
+
+    def told(which: str) -> DataFrame:
+        return met.select(F.col("name").alias(which), F.col("n").alias(f"n_{which}"), F.col("sketch").alias(f"sketch_{which}"))
 
     def compared(pairs: DataFrame) -> DataFrame:
+        """Pairs of names to those that are alike, by their texts."""
+        pairs = stored(pairs, "pairs")
+        needed = met.join(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct(), "name").select("doc_id", "name")
+        packed = texts.mapInArrow(_packed, "doc_id long, size long, packed binary").join(needed, "doc_id").dropDuplicates(["name"])
+        packed = stored(packed.select("name", "size", "packed"), "texts")
+
         def side(which: str) -> DataFrame:
             return packed.select(*(F.col(c).alias(n) for c, n in (("name", which), ("size", f"size_{which}"), ("packed", f"packed_{which}"))))
 
@@ -217,17 +248,16 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     reach = looked_up.groupBy("name").agg(F.sum("crowd").alias("reach"))
     leaders = looked_up.join(reach, "name").groupBy("signature").agg(F.max_by("name", F.struct("reach", "name")).alias("a"))
     pairs = looked_up.join(leaders, "signature").select("a", F.col("name").alias("b")).where("a <> b").distinct()
+    pairs = pairs.join(told("a"), "a").join(told("b"), "b").where(_may_be_alike(percent, "a", "b")).select("a", "b")
     links = stored(compared(pairs), "links")
     classes = stored(components(links), "classes")
     # ... then with all it meets that are in other classes still.
     placed = looked_up.join(classes, looked_up["name"] == classes["id"], "left").select("signature", "name", F.coalesce("component", "name").alias("class"))
     mixed_up = placed.groupBy("signature").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("signature")
-    placed = stored(placed.join(mixed_up, "signature"), "mixed")
-    others = placed.select("signature", F.col("name").alias("b"), F.col("class").alias("other"))
-    rest = placed.withColumnRenamed("name", "a").join(others, "signature").where("class < other").select("a", "b").distinct()
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    classes = components(links.union(compared(rest)))
+    left = placed.join(mixed_up, "signature").withColumnRenamed("name", "a").join(told("a"), "a")
+    right = left.select("signature", *(F.col(c).alias(n) for c, n in (("a", "b"), ("class", "other"), ("n_a", "n_b"), ("sketch_a", "sketch_b"))))
+    rest = left.join(right, (left["signature"] == right["signature"]) & (F.col("class") < F.col("other")) & _may_be_alike(percent, "a", "b"))
+    classes = components(links.union(compared(rest.select("a", "b").distinct())))
 
     placed = sets.join(classes, sets["name"] == classes["id"], "left").select("doc_id", "n_shingles", F.coalesce("component", "name").alias("class"))
     lowest = placed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("lowest"))
