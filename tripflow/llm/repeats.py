@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.packed import packed_texts, unpacked
 from tripflow.llm.scratch import stored
 from tripflow.llm.words import mixed, row_slices, utf8
 
@@ -133,9 +134,10 @@ def _open_windows(window: int):
 
     def cut(batches):
         for batch in batches:
-            for first, stop in row_slices(batch.column("text"), 4 * STEP):
+            texts = unpacked(batch.column("size"), batch.column("packed"))
+            for first, stop in row_slices(texts, 4 * STEP):
                 part = batch.slice(first, stop - first)
-                data, offsets = utf8(part.column("text"))
+                data, offsets = utf8(texts[first:stop])
                 counts = np.diff(part.column("starts").offsets.to_numpy())
                 base = np.repeat(offsets[:-1], counts)
                 start, windows = (part.column(c).flatten().to_numpy() for c in ("starts", "counts"))
@@ -200,7 +202,7 @@ def _cut_text(window: int):
     def cut(batches):
         for batch in batches:
             kept, sizes, removed, spans = [], [], [], []
-            data, offsets = utf8(batch.column("text"))
+            data, offsets = utf8(unpacked(batch.column("size"), batch.column("packed")))
             for i, (starts, counts) in enumerate(zip(batch.column("starts"), batch.column("counts"), strict=True)):
                 text = data[offsets[i] : offsets[i + 1]]
                 gone = np.zeros(len(text) + 1, dtype=np.int32)
@@ -246,8 +248,8 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
 
     known = texts.where("doc_id is not null and octet_length(text) >= " + str(window))
     segments = stored(compared(known.mapInArrow(_cut_segments(window), _ROW)), "segments")
-    still_open = known.join(by_document(segments.where("not repeated")), "doc_id")
-    windows = compared(still_open.select("doc_id", "text", "starts", "counts").mapInArrow(_open_windows(window), _ROW))
+    still_open = packed_texts(known).join(by_document(segments.where("not repeated")), "doc_id")
+    windows = compared(still_open.select("doc_id", "size", "packed", "starts", "counts").mapInArrow(_open_windows(window), _ROW))
     repeated = segments.where("repeated").union(windows.where("repeated"))
-    marked = texts.join(by_document(repeated), "doc_id", "left").select("doc_id", "text", "starts", "counts")
+    marked = packed_texts(texts).join(by_document(repeated), "doc_id", "left").select("doc_id", "size", "packed", "starts", "counts")
     return marked.mapInArrow(_cut_text(window), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.grouped import components
+from tripflow.llm.packed import packed_texts
 from tripflow.llm.scratch import stored
 from tripflow.llm.words import distinct, find_words, mixed, row_slices
 
@@ -180,13 +181,6 @@ def _shared(batches):
         held, given = rows.slice(len(rows) - 1), last_meets
 
 
-def _packed(batches):
-    for batch in batches:
-        texts = [pa.compress((t.as_py() or "").encode(), codec="zstd", asbytes=True) for t in batch.column("text")]
-        sizes = [len((t.as_py() or "").encode()) for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(texts, pa.binary())], ["doc_id", "size", "packed"])
-
-
 def _alike(words: int, percent: int):
     """Of pairs with both texts, the ones whose similarity is high enough."""
 
@@ -236,7 +230,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         """Pairs of names to those that are alike, by their texts."""
         pairs = stored(pairs, "pairs")
         needed = met.join(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct(), "name").select("doc_id", "name")
-        packed = texts.mapInArrow(_packed, "doc_id long, size long, packed binary").join(needed, "doc_id").dropDuplicates(["name"])
+        packed = packed_texts(texts).join(needed, "doc_id").dropDuplicates(["name"])
         packed = stored(packed.select("name", "size", "packed"), "texts")
 
         def side(which: str) -> DataFrame:
