@@ -108,3 +108,14 @@ def test_epoch_seconds_ignore_the_session_zone(spark, zone):
         assert got == [1427601000, -1, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_trailing_line_breaks_and_huge_costs_are_refused(spark):
+    from pyspark.sql import functions as F
+
+    from tripflow.functions.parsing import parse_cost, parse_time
+
+    row = spark.range(1).select(
+        parse_time(F.lit("2015-03-11 10:00:00\n")).alias("t"), parse_cost(F.lit("7\n")).alias("c"), parse_cost(F.lit("9" * 400)).alias("h"), parse_cost(F.lit("7")).alias("ok")
+    ).first()
+    assert tuple(row) == (None, None, None, 7.0)

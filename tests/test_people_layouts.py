@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def test_partitioned_write_keeps_exact_values(spark, folks, tmp_dir):
     assert {"favorite_color=red", "favorite_color=Red", "favorite_color=RED", "favorite_color=__HIVE_DEFAULT_PARTITION__"} <= folders
     red = back.filter(F.col("favorite_color") == "red")
     assert red.count() == 2
-    assert "PartitionFilters: [isnotnull(favorite_color" in red._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*favorite_color", red._jdf.queryExecution().executedPlan().toString())
     data_files = [f for f in os.listdir(os.path.join(out, "favorite_color=red")) if f.endswith(".parquet")]
     assert "favorite_color" not in spark.read.parquet(os.path.join(out, "favorite_color=red", data_files[0])).columns
 
@@ -150,13 +151,34 @@ def test_merged_schema_and_partition_discovery(spark, tmp_dir):
     from tripflow.sources.files import read_partitioned
 
     root = os.path.join(tmp_dir, "merged")
-    spark.createDataFrame([(i, i * i) for i in range(1, 6)], "single long, double long").write.parquet(f"{root}/key=1")
-    spark.createDataFrame([(i, i ** 3) for i in range(6, 11)], "single long, triple long").write.parquet(f"{root}/key=2")
+    spark.createDataFrame([("t1", "2015-02-28")], "trip_id string, start_date string").write.parquet(f"{root}/month=201502")
+    spark.createDataFrame([("t2", "2015-03-01", "7.5")], "trip_id string, start_date string, cost string").write.parquet(f"{root}/month=201503")
     merged = read_partitioned(spark, root)
-    assert sorted(merged.columns) == ["double", "key", "single", "triple"]
-    assert dict(merged.dtypes)["key"] == "int"
-    rows = {r.single: (r.double, r.triple, r.key) for r in merged.collect()}
-    assert rows[3] == (9, None, 1) and rows[7] == (None, 343, 2) and len(rows) == 10
+    assert dict(merged.dtypes)["month"] == "int"
+    rows = {r.trip_id: (r.start_date, r.cost, r.month) for r in merged.collect()}
+    assert rows == {"t1": ("2015-02-28", None, 201502), "t2": ("2015-03-01", "7.5", 201503)}
+
+
+def test_layouts_keep_empty_colours_and_few_files(spark, tmp_dir):
+    # Made-up people with colours that can't name a folder as they are.
+    colours = ["", "=", "=red", None, " red ", "Red"]
+    df = spark.createDataFrame([(i, f"n{i % 50}", i % 90, colours[i % 6], None) for i in range(600)], SCHEMA).repartition(16)
+    want = sorted((r.id, r.favorite_color) for r in df.collect())
+    laid = people.write_by_colour(df, os.path.join(tmp_dir, "colours"))
+    assert sorted((r.id, r.favorite_color) for r in laid.collect()) == want
+    table = people.save_partitioned_bucketed(df, "people_colour_check", os.path.join(tmp_dir, "pb"))
+    assert sorted((r.id, r.favorite_color) for r in table.collect()) == want
+    people.drop_table(spark, "people_colour_check")
+    bucketed = people.save_bucketed_by_name(df, "people_file_check", os.path.join(tmp_dir, "bf"))
+    assert len(bucketed.inputFiles()) <= 42
+    people.drop_table(spark, "people_file_check")
+
+
+def test_json_syntax_and_types(spark):
+    # Made-up lines: single quotes are no JSON; a field of another type only loses itself.
+    values = ["{'name':'A'}", '{"name":"B","address":"x"}', '{"name":NaN}', "[1]", "7", ""]
+    rows = parse_json_strings(spark.createDataFrame([(v,) for v in values], "value string")).select("name", "address").collect()
+    assert [tuple(r) for r in rows] == [(None, None), ("B", None), (None, None), (None, None), (None, None), (None, None)]
 
 
 def test_bucketed_tables_join_without_a_shuffle(spark, folks, tmp_dir):

@@ -11,17 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted time layout: yyyy-MM-dd HH:mm:ss, ASCII digits, nothing around it.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A decimal number, optionally signed, with an optional exponent; surrounding
 # white space is allowed.  NaN, Infinity, hex floats and suffixes like 1d are not.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # A plain decimal number: optional sign, digits, optional fraction, no exponent.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A plain whole number: optional sign and digits.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -68,10 +68,11 @@ def parse_cost(c: Column | str) -> Column:
     """Fare as a double after trimming surrounding spaces; sign kept.
 
     Only a plain decimal number is accepted, so ``free``, ``$12.5`` or an
-    exponent give null.
+    exponent give null, and so does a number too large for a double.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(PLAIN_DECIMAL_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(PLAIN_DECIMAL_PATTERN) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
 def parse_whole_number(c: Column | str, strip: str = " \t") -> Column:

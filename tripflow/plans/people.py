@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.relational import group_count
-from tripflow.sinks.files import save_bucketed_table, save_generic, write_orc_with_options, write_partitioned
+from tripflow.sinks.files import folder_text, save_bucketed_table, save_generic, text_of_folder, write_orc_with_options, write_partitioned
 from tripflow.sources.lines import lines_to_typed_table
 
 BUCKETS = 42
@@ -84,8 +84,9 @@ def save_bucketed_by_name(people: DataFrame, table: str, path: str) -> DataFrame
 
 def save_partitioned_bucketed(people: DataFrame, table: str, path: str) -> DataFrame:
     """``table`` partitioned by ``favorite_color``, 42 buckets on ``name`` inside each partition."""
-    save_bucketed_table(people, table, path, BUCKETS, "name", partition_by="favorite_color")
-    return people.sparkSession.table(table)
+    coded = people.withColumn("favorite_color", folder_text(F.col("favorite_color")))
+    save_bucketed_table(coded, table, path, BUCKETS, "name", partition_by="favorite_color")
+    return people.sparkSession.table(table).withColumn("favorite_color", text_of_folder(F.col("favorite_color")))
 
 
 def resave_after_drop(people: DataFrame, table: str, first_path: str, second_path: str) -> DataFrame:
@@ -105,9 +106,9 @@ def resave_after_drop(people: DataFrame, table: str, first_path: str, second_pat
 
 def write_by_colour(people: DataFrame, path: str) -> DataFrame:
     """One folder per ``favorite_color``; the read-back keeps the exact colour text."""
-    write_partitioned(people, path, "favorite_color")
+    write_partitioned(people.withColumn("favorite_color", folder_text(F.col("favorite_color"))), path, "favorite_color")
     schema = people.select(*[c for c in people.columns if c != "favorite_color"], "favorite_color").schema
-    return people.sparkSession.read.schema(schema).parquet(path)
+    return people.sparkSession.read.schema(schema).parquet(path).withColumn("favorite_color", text_of_folder(F.col("favorite_color")))
 
 
 def save_columns(people: DataFrame, path: str, columns=("name", "favorite_color"), format: str | None = None, mode: str = "errorifexists") -> DataFrame:

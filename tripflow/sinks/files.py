@@ -1,8 +1,7 @@
 """File and table writers.
 
 Writers never trim or quote values behind the caller's back, and each one
-states its save mode.  Small, ordered reports are written as one file; large
-outputs keep the parallelism of the data.
+states its save mode.
 """
 
 from __future__ import annotations
@@ -15,25 +14,23 @@ from pyspark.sql import functions as F
 from tripflow.functions.text import format_line
 
 
+def _in_order(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Sort over all partitions; rows with equal keys may be split between tasks."""
+    return rows.withColumn("_row", F.monotonically_increasing_id()).orderBy(*keys, "_row").drop("_row")
+
+
 def write_tsv(
     df: DataFrame,
     path: str,
     mode: str = "overwrite",
-    single_file: bool = False,
     order_by: Sequence[Column] = (),
 ) -> None:
     """Headerless tab-separated text; null as an empty field, values untrimmed and unquoted.
 
-    ``single_file`` writes one part file sorted by ``order_by``, which suits
-    small reports: the rows are gathered by a one-partition shuffle (the
-    stages before it keep their parallelism) and sorted locally, with no
-    range-partitioning pass.  Leave it off for large outputs.
+    With ``order_by`` the rows are in that order across the part files, which
+    are written side by side; adaptive execution puts a small report into one.
     """
-    out = df
-    if single_file:
-        out = df.repartition(1)
-        if order_by:
-            out = out.sortWithinPartitions(*order_by)
+    out = _in_order(df, order_by) if order_by else df
     (
         out.write.mode(mode)
         .option("sep", "\t")
@@ -53,12 +50,12 @@ def write_text_report(
     order_by: Sequence[tuple[str, bool]] = (),
     mode: str = "overwrite",
 ) -> None:
-    """A small report: one header line, then one line per row.
+    """A report: one header line, then one line per row.
 
     ``order_by`` lists ``(column, descending)`` pairs; nulls sort last.
     Fields are joined with ``sep``; null becomes an empty field and numbers
-    keep full precision.  The header and body are one union sorted into a
-    single file, so the header always comes first.
+    keep full precision.  The header and body are sorted as one union, so the
+    header is the first line of the first part file.
     """
     body = rows.select(
         F.lit(1).alias("_section"),
@@ -74,7 +71,7 @@ def write_text_report(
         F.col(f"_k{i}").desc_nulls_last() if desc else F.col(f"_k{i}").asc_nulls_last()
         for i, (_, desc) in enumerate(order_by)
     ]
-    report = head.unionByName(body).repartition(1).sortWithinPartitions(*keys).select("value")
+    report = _in_order(head.unionByName(body), keys).select("value")
     report.write.mode(mode).text(path)
 
 
@@ -117,6 +114,16 @@ def write_partitioned(
     out.write.mode(mode).partitionBy(column).format(format).save(path)
 
 
+def folder_text(value: Column) -> Column:
+    """Text as a partition value; the empty string, which no folder can be named for, becomes ``=``."""
+    return F.when((value == "") | value.startswith("="), F.concat(F.lit("="), value)).otherwise(value)
+
+
+def text_of_folder(value: Column) -> Column:
+    """The text that :func:`folder_text` stands for."""
+    return F.when(value.startswith("="), F.substr(value, F.lit(2))).otherwise(value)
+
+
 def save_bucketed_table(
     df: DataFrame,
     table: str,
@@ -131,12 +138,14 @@ def save_bucketed_table(
     """Save ``df`` as a catalog table hashed into ``buckets`` buckets on ``bucket_by``.
 
     The table's files live at ``path`` (an external table, so saving never
-    collides with leftovers in a warehouse folder).  No shuffle is added: each
-    task writes its rows into per-bucket files, which keeps a hot key from
-    landing on one task; readers then join or group on ``bucket_by`` with
-    tables bucketed the same way without a shuffle.
+    collides with leftovers in a warehouse folder).  Rows are first rebalanced by
+    bucket (and partition), so a bucket gets one file, or a few if it is much
+    larger than others; readers then join or group on ``bucket_by`` with tables
+    bucketed the same way without a shuffle.
     """
-    writer = df.write.mode(mode).format(format).option("path", path)
+    by = [partition_by] if partition_by else []
+    out = df.withColumn("_bucket", F.pmod(F.hash(bucket_by), F.lit(buckets))).hint("rebalance", "_bucket", *by).drop("_bucket")
+    writer = out.write.mode(mode).format(format).option("path", path)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer = writer.bucketBy(buckets, bucket_by)

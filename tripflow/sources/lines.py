@@ -48,21 +48,19 @@ _CORRUPT = "_corrupt_record"
 def parse_json_strings(lines: DataFrame, schema: str = PROFILE_SCHEMA, value: str = "value") -> DataFrame:
     """Parse one JSON object per row into the columns of ``schema``.
 
-    Field order and white space do not matter and unknown fields are ignored.
-    Text that is not valid JSON (a line cut short, or with text after the
-    object) gives nulls in every column and never fails the job: the parser's
-    corrupt-record marker and a whole-line check are both applied, so fields
-    read before the break are not returned as a partial record.
+    Field order and white space do not matter and unknown fields are ignored; a
+    field of another type than declared is null.  Text that is not one valid
+    JSON object (a line cut short, single quotes, text after the object) gives
+    nulls in every column and never fails the job.
     """
     fields = [f.name for f in StructType.fromDDL(schema).fields]
-    parsed = F.from_json(
-        F.col(value),
-        f"{schema}, {_CORRUPT} string",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    marked = strict | {"columnNameOfCorruptRecord": _CORRUPT}
+    # Without fields of its own, this reading fails for bad syntax only, never for a type.
+    syntax = F.from_json(F.col(value), f"{_CORRUPT} string", marked)[_CORRUPT]
     # The parser stops after the first value, so text after it (``{...} junk``)
     # is caught by reading the whole line as the only element of an array.
     whole = F.json_array_length(F.concat(F.lit("["), F.col(value), F.lit("]"))) == F.lit(1)
-    record = lines.select(parsed.alias("_record"), whole.alias("_whole"))
-    ok = F.col(f"_record.{_CORRUPT}").isNull() & F.coalesce(F.col("_whole"), F.lit(False))
+    record = lines.select(F.from_json(F.col(value), schema, strict).alias("_record"), (syntax.isNull() & F.coalesce(whole, F.lit(False))).alias("_ok"))
+    ok = F.col("_ok")
     return record.select(*[F.when(ok, F.col(f"_record.{name}")).alias(name) for name in fields])
