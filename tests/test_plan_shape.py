@@ -1,9 +1,5 @@
 """The trip jobs stay in the JVM, prune columns, push bounds and never sort or shuffle whole tables."""
 
-import os
-
-from pyspark.sql import functions as F
-
 from tripflow.plans import trips
 from tripflow.sources.files import read_table
 
@@ -19,52 +15,42 @@ def test_hourly_reads_two_columns_without_python(spark, sf_small):
     assert "partial_sum" in plan or "partial_count" in plan
 
 
-def test_top_k_is_not_a_full_sort_and_pushes_the_date_bound(spark, sf_small):
-    raw = read_table(spark, sf_small, "trip_records")
-    typed = trips.parse_trips(trips.after_cutoff(raw))
-    best = typed.select("trip_id", trips.trip_speed(typed).alias("speed")).orderBy(
-        F.col("speed").desc_nulls_last(), "trip_id"
-    ).limit(5)
+def _ranking_plan(spark, monkeypatch, ranked):
+    """The plan of the rows that a fastest-trips job ranks, taken where it looks up their vendors."""
+    seen = []
+    monkeypatch.setattr(trips, "left_lookup_few", lambda best, vendors, key: seen.append(best) or best.join(vendors, key, "left"))
+    ranked()
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     try:
-        plan = _plan(best)
+        return _plan(seen[0].select("*"))
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_top_k_is_not_a_full_sort_and_pushes_the_date_bound(spark, sf_small, monkeypatch):
+    raw, vendors = (read_table(spark, sf_small, t) for t in ("trip_records", "trip_vendors"))
+    plan = _ranking_plan(spark, monkeypatch, lambda: trips.fastest_trips(raw, vendors))
     assert "TakeOrderedAndProject" in plan
     assert "GreaterThanOrEqual(start_date,2015-03-11)" in plan
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert schema.endswith("finish_latitude:string>") and "cost" not in schema
 
 
-def test_vendor_lookup_filters_the_scan(spark, sf_small, monkeypatch):
-    from tripflow.operators import relational
-
-    raw = read_table(spark, sf_small, "trip_records")
-    vendors = read_table(spark, sf_small, "trip_vendors")
-    # Small answers are finished on the driver and scan nothing more.
-    local = _plan(trips.fastest_trips(raw, vendors))
-    assert "trip_records" not in local and "trip_vendors" not in local
-    # The distributed path: the ranked ids filter the vendor scan, trips are not scanned again.
-    monkeypatch.setattr(relational, "_finish_locally", lambda *args: None)
-    plan = _plan(trips.fastest_trips(raw, vendors))
-    vendor_scan = [line for line in plan.split("\n") if "trip_vendors" in line]
-    assert vendor_scan and all("In(trip_id" in line for line in vendor_scan)
-    assert "trip_records" not in plan
+def test_vendor_lookup_scans_no_trips_again(spark, sf_small):
+    plan = _plan(trips.fastest_trips(*(read_table(spark, sf_small, t) for t in ("trip_records", "trip_vendors"))))
+    assert "trip_vendors" in plan and "trip_records" not in plan
 
 
 def test_shared_folder_comes_from_the_session(spark):
     from tripflow.session import scratch_path, shared_dir
 
-    base = shared_dir(spark)
-    assert base.rstrip("/").endswith(os.path.basename(base.rstrip("/")))
-    assert scratch_path(spark, "x").startswith(base + "/x-")
+    assert shared_dir(spark) == spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert scratch_path(spark, "x").startswith(shared_dir(spark) + "/x-")
 
 
-def test_typed_copy_prunes_days_before_the_cutoff(spark, sf_small):
+def test_typed_copy_prunes_days_before_the_cutoff(spark, sf_small, monkeypatch):
     from tripflow.plans import folder_jobs
 
     typed = folder_jobs.typed_trip_copy(spark, sf_small)
-    candidates = trips.fastest_trips_typed(typed, read_table(spark, sf_small, "trip_vendors"))
-    plan = typed.filter(F.col("start_day") >= F.lit("2015-03-11").cast("date"))._jdf.queryExecution().executedPlan().toString()
+    plan = _ranking_plan(spark, monkeypatch, lambda: trips.fastest_trips_typed(typed, read_table(spark, sf_small, "trip_vendors")))
     assert "PartitionFilters: [isnotnull(start_day" in plan and "2015-03-11" in plan
-    assert candidates.count() >= 5

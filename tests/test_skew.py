@@ -2,8 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tripflow.operators import relational
-from tripflow.operators.relational import expand_copies, left_join_skew_safe, left_lookup_few
+from tripflow.operators.relational import left_join_skew_safe, left_lookup_few
 from tripflow.plans import trips
 
 HOT = "100000000001"
@@ -27,24 +26,33 @@ def test_skew_safe_left_join_equals_left_join(spark):
     assert _bag(left_join_skew_safe(left, right, "trip_id")) == _bag(left.join(right, "trip_id", "left"))
 
 
-def test_lookup_of_a_hot_key_equals_left_join(spark, monkeypatch):
+def test_lookup_of_a_hot_key_equals_left_join(spark):
     left, right = _skewed(spark)
     small = left.filter(F.col("trip_id").isin(HOT, "no-vendor", "200000000007"))
-    expected = _bag(small.join(right, "trip_id", "left"))
-    # The hot key has more copies than the local limit: the distributed path.
-    assert _bag(left_lookup_few(small, right, "trip_id")) == expected
-    # Raise the limit: the same answer assembled on the driver.
-    monkeypatch.setattr(relational, "LOCAL_RESULT_LIMIT", 10**6)
-    assert _bag(left_lookup_few(small, right, "trip_id")) == expected
-    monkeypatch.setattr(relational, "INLINE_KEY_LIMIT", 1)
-    assert _bag(left_lookup_few(small, right, "trip_id")) == expected
+    assert _bag(left_lookup_few(small, right, "trip_id")) == _bag(small.join(right, "trip_id", "left"))
 
 
-def test_expand_copies_counts(spark, monkeypatch):
-    monkeypatch.setattr(relational, "COPIES_PER_CHUNK", 7)
-    df = spark.createDataFrame([("a", 1), ("b", 0), ("c", None), ("d", 7), ("e", 50)], "k string, copies long")
-    got = {r.k: r["count"] for r in expand_copies(df, "copies").groupBy("k").count().collect()}
-    assert got == {"a": 1, "b": 1, "c": 1, "d": 7, "e": 50}
+def _busy_tasks(df):
+    return df.groupBy(F.spark_partition_id()).count().count()
+
+
+def test_lookups_stay_spread_over_tasks(spark):
+    left, right = _skewed(spark)
+    # One key with half of all vendor rows: the vendors are never shuffled, so it stays where it is.
+    assert _busy_tasks(left_lookup_few(left.filter(F.col("trip_id") == HOT).limit(3), right, "trip_id")) > 1
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # stands in for more data
+    try:  # Many keys, joined by a shuffle.
+        assert _busy_tasks(left_lookup_few(right.select("trip_id").distinct().limit(20_000), right, "trip_id")) > 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_an_id_hot_in_both_tables_joins_few_rows(spark):
+    hot = spark.range(3000).select(F.lit(HOT).alias("trip_id"), F.lit("2015-03-20 10:00:00").alias("start_date"))
+    vendors = spark.range(4000).select(F.lit(HOT).alias("trip_id"), F.lit("1").alias("vendor_id"))
+    assert [tuple(r) for r in trips.vendor_daily_counts(hot, vendors).select("vendor_id", "trips").collect()] == [("1", 12_000_000)]
 
 
 def test_trips_with_vendors_reuses_the_trip_shuffle(spark, sf_small):
@@ -77,15 +85,3 @@ def test_top_k_per_group_matches_pandas_on_a_hot_group(spark):
     assert got == want
     plan = top_k_per_group(df, ["g"], 3, [F.col("v").desc()])._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
-
-
-def test_spread_narrow_input_only_touches_under_split_inputs(spark):
-    from tripflow.operators.relational import spread_narrow_input
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1).withColumn("v", F.col("id") % 7)
-    spread = spread_narrow_input(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(tuple(r) for r in spread.collect()) == sorted(tuple(r) for r in narrow.collect())
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_narrow_input(wide) is wide

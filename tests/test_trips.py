@@ -136,15 +136,6 @@ def test_converted_parquet_feeds_the_jobs(spark, tmp_dir):
     assert fastest_typed == from_pq
 
 
-def test_lookup_of_many_keys_takes_the_checkpoint_path(spark, monkeypatch):
-    from tripflow.operators import relational
-
-    inline = sorted(tuple(r) for r in trips.fastest_trips(raw_trips(spark), raw_vendors(spark)).collect())
-    monkeypatch.setattr(relational, "INLINE_KEY_LIMIT", 1)
-    joined = sorted(tuple(r) for r in trips.fastest_trips(raw_trips(spark), raw_vendors(spark)).collect())
-    assert joined == inline and len(joined) == 6
-
-
 def test_fastest_per_vendor_and_day_hour_cells(spark):
     rows = [tuple(r) for r in trips.fastest_trips_by_vendor(raw_trips(spark), raw_vendors(spark), k=2).orderBy("vendor_id", "rank").collect()]
     labels = [(v, rank, t) for v, rank, t, _ in rows]
@@ -206,3 +197,16 @@ def test_vendor_daily_counts_edge_rows(spark):
     assert got[("1", "2015-03-11")] == 2 and got[("2", "2015-03-11")] == 1
     assert got[(None, None)] == 3 and got[(None, "2015-03-10")] == 1
     assert sum(got.values()) == 12
+
+
+def test_hourly_speed_profile_edge_rows(spark):
+    raw = raw_trips(spark)
+    speeds = {}
+    typed = trips.parse_trips(trips.after_cutoff(raw))
+    for r in typed.select(F.hour("start_ts").alias("h"), trips.trip_speed(typed, "legacy").alias("v")).collect():
+        speeds.setdefault(f"{r.h:02d}", []).extend([] if r.v is None else [r.v])
+    got = {r.hour_of_day: (r.avg_speed, r.max_speed) for r in trips.hourly_speed_profile(raw).collect()}
+    assert set(got) == set(speeds)
+    for hour, own in speeds.items():
+        assert got[hour][1] == max(own, default=None)
+        assert got[hour][0] is None if not own else abs(got[hour][0] - sum(own) / len(own)) < 1e-9

@@ -1,6 +1,5 @@
 """Reusable relational steps with a scale-aware physical shape.
 
-* :func:`spread_narrow_input` spreads an under-split input over the cores.
 * :func:`top_k` keeps the k best rows per task and merges k x tasks rows, never
   sorting the whole input.
 * :func:`left_lookup_few` attaches the rows of a fact-sized table to a handful of
@@ -20,35 +19,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tripflow.session import shared_dir
 
-# Above this many keys a lookup no longer inlines the keys into the scan filter
-# and joins against checkpointed rows instead.
-INLINE_KEY_LIMIT = 10_000
-
-
-def spread_narrow_input(df: DataFrame, *by: str) -> DataFrame:
-    """Hash rows over the cluster's cores when ``df`` arrives in fewer partitions.
-
-    An unsplittable input (one compressed file, one Parquet row group) is read
-    by a single task, which then does all of the per-row work that follows.
-    When the input already has at least as many partitions as cores, the plan
-    is returned unchanged, so large inputs pay nothing.  Rows are hashed on
-    ``by`` (all columns when empty): deterministic, so a retried task sees the
-    same rows, and naming columns the caller needs anyway keeps the scan
-    pruned.  Worth it only before costly per-row work; cheap aggregations
-    are faster without the extra shuffle.  Pass a frame read straight from a
-    scan (filters and projections are fine): counting the partitions of a
-    frame that already contains a shuffle would run the stages before it.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *[F.col(c) for c in (by or df.columns)])
-
-
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``.
 
@@ -61,31 +34,6 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-# Copies of one row produced by one generator row when expanding counted rows.
-COPIES_PER_CHUNK = 10_000
-
-# A lookup whose matches count at most this many rows is finished on the driver.
-LOCAL_RESULT_LIMIT = 100_000
-
-
-def expand_copies(df: DataFrame, copies: str) -> DataFrame:
-    """Repeat each row ``copies`` times (null or 0 counts as once), then drop the column.
-
-    Large counts are cut into chunks of :data:`COPIES_PER_CHUNK` that are spread
-    over tasks before they are expanded, so no single task or array holds
-    the copies of a hot key.
-    """
-    n = F.greatest(F.coalesce(F.col(copies), F.lit(1)), F.lit(1)).cast("long")
-    chunked = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / COPIES_PER_CHUNK))))
-    sized = chunked.withColumn(
-        "_size", F.least(F.lit(COPIES_PER_CHUNK).cast("long"), n - F.col("_chunk") * COPIES_PER_CHUNK).cast("int")
-    )
-    spread = sized.repartition(F.col("_chunk"))
-    return spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_size")))).drop(
-        "_one", "_size", "_chunk", copies
-    )
-
-
 def top_k_per_group(df: DataFrame, groups: Sequence[str], k: int, order: Sequence[Column], rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1 in ``rank``.
 
@@ -103,64 +51,16 @@ def left_lookup_few(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
     """Left outer join of a small result to a fact-sized table on ``key``.
 
     Spark cannot broadcast the preserved side of a left join, so a plain join
-    would shuffle all of ``large``.  Instead the small side is materialised
-    once; when it has at most :data:`INLINE_KEY_LIMIT` rows its keys are
-    inlined as an ``IN`` filter that reaches the ``large`` scan (Parquet skips
-    row groups by statistics), otherwise it is checkpointed to the shared
-    folder and ``large`` is semi-joined against it.  Matching rows are then
-    counted per distinct value before the shuffle, so even a key holding a
-    large share of ``large`` moves as a few counted rows, and the copies are
-    expanded again in parallel after the join.  Every matching row is kept,
-    repeats included; a key with no match keeps one row with nulls.
+    would shuffle all of ``large``.  Instead the small side is checkpointed to
+    the shared folder, ``large`` is cut down to its keys by a semi-join (for
+    which Spark may broadcast the keys, as their size is known by then), and
+    only what is left is joined, safely for hot keys.  Every matching row is
+    kept, repeats included; a key with no match keeps one row with nulls.
     """
-    spark = small.sparkSession
-    rows = small.limit(INLINE_KEY_LIMIT + 1).collect()
-    if len(rows) <= INLINE_KEY_LIMIT:
-        fixed = spark.createDataFrame(rows, small.schema)
-        keys = sorted({r[key] for r in rows if r[key] is not None})
-        matches = large.filter(F.col(key).isin(keys)) if keys else large.limit(0)
-    else:
-        shared_dir(spark)
-        fixed = small.checkpoint(eager=True)
-        matches = large.join(fixed.select(key).distinct(), key, "left_semi")
-    counted = matches.groupBy(*large.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    if len(rows) <= INLINE_KEY_LIMIT:
-        local = _finish_locally(rows, small, counted, large, key)
-        if local is not None:
-            return local
-    return expand_copies(fixed.join(counted, key, "left"), "_copies")
-
-
-def _finish_locally(rows, small: DataFrame, counted: DataFrame, large: DataFrame, key: str) -> DataFrame | None:
-    """The lookup's result built from collected rows, if its size is provably small.
-
-    Collects at most :data:`INLINE_KEY_LIMIT` + 1 counted rows; when they fit
-    and their copies add up to at most :data:`LOCAL_RESULT_LIMIT` rows, the
-    joined rows are assembled here, saving the distributed join and
-    expansion stages.  Otherwise returns None and the caller stays distributed.
-    """
-    found = counted.limit(INLINE_KEY_LIMIT + 1).collect()
-    if len(found) > INLINE_KEY_LIMIT or sum(r["_copies"] for r in found) > LOCAL_RESULT_LIMIT:
-        return None
-    others = [c for c in large.columns if c != key]
-    by_key: dict = {}
-    for r in found:
-        by_key.setdefault(r[key], []).append(r)
-    out = []
-    for r in rows:
-        values = [r[c] for c in small.columns if c != key]
-        partners = by_key.get(r[key]) if r[key] is not None else None
-        if not partners:
-            out.append((r[key], *values, *[None] * len(others)))
-            continue
-        for p in partners:
-            out.extend([(r[key], *values, *[p[c] for c in others])] * p["_copies"])
-    schema = StructType(
-        [small.schema[key]]
-        + [small.schema[c] for c in small.columns if c != key]
-        + [StructField(c, large.schema[c].dataType, True) for c in others]
-    )
-    return small.sparkSession.createDataFrame(out, schema)
+    shared_dir(small.sparkSession)
+    fixed = small.checkpoint()
+    matches = large.join(fixed.select(key).distinct(), key, "left_semi")
+    return left_join_skew_safe(fixed, matches, key)
 
 
 def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

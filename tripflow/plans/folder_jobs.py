@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators import text
 from tripflow.operators.udf import apply_scalar_function, map_rows
-from tripflow.plans import feed, jobs, people, trips, user_functions
+from tripflow.plans import jobs, people, trips, user_functions
 from tripflow.session import scratch_path
 from tripflow.sinks.files import write_partitioned
 from tripflow.sources.files import read_generic, read_table, sql_on_file
@@ -51,14 +52,25 @@ def typed_trip_copy(spark: SparkSession, folder: str, out_path: str | None = Non
     return spark.read.schema(laid.schema).parquet(path)
 
 
+_typed_copies: dict[tuple[str, str], DataFrame] = {}
+
+
+def _typed_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed copy of a folder's trips, written once in an application."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _typed_copies:
+        _typed_copies[key] = typed_trip_copy(spark, folder)
+    return _typed_copies[key]
+
+
 def hourly_duration_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Mean minutes per start hour over a typed Parquet copy of the trips."""
-    return trips.hourly_duration_typed(typed_trip_copy(spark, folder))
+    return trips.hourly_duration_typed(_typed_trips(spark, folder))
 
 
 def fastest_trips_typed(spark: SparkSession, folder: str) -> DataFrame:
     """The five fastest trips after 2015-03-10 with vendors, over a typed Parquet copy of the trips."""
-    return trips.fastest_trips_typed(typed_trip_copy(spark, folder), _vendors(spark, folder))
+    return trips.fastest_trips_typed(_typed_trips(spark, folder), _vendors(spark, folder))
 
 
 def fastest_trips_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +88,11 @@ def vendor_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return trips.vendor_daily_counts(_trips(spark, folder), _vendors(spark, folder))
 
 
+def hourly_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and maximum legacy speed per start hour after 2015-03-10."""
+    return trips.hourly_speed_profile(_trips(spark, folder))
+
+
 def trips_per_day_and_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Trip rows and mean minutes per start date and hour."""
     return trips.trips_per_day_and_hour(_trips(spark, folder))
@@ -97,20 +114,9 @@ def trips_after_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lowest_trip_ids(spark: SparkSession, folder: str, n: int = 3) -> list[str]:
-    """The ``n`` smallest distinct trip ids.
-
-    Takes the m smallest id values with a top-k (k rows per task, no shuffle)
-    and de-duplicates those few; any smaller id would be among them, so the
-    answer is exact.  m doubles only when repeats leave fewer than n ids.
-    """
-    ids = _trips(spark, folder).select("trip_id").filter(F.col("trip_id").isNotNull())
-    m = max(4 * n, 16)
-    while True:
-        rows = [r.trip_id for r in ids.orderBy("trip_id").limit(m).collect()]
-        distinct = sorted(set(rows))
-        if len(distinct) >= n or len(rows) < m:
-            return distinct[:n]
-        m *= 2
+    """The ``n`` smallest distinct trip ids."""
+    ids = _trips(spark, folder).select("trip_id").where("trip_id is not null").distinct()
+    return [r.trip_id for r in ids.orderBy("trip_id").limit(n).collect()]
 
 
 def trips_in_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,16 +297,16 @@ def parse_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each word over all feed lines."""
-    return feed.feed_word_count(read_table(spark, folder, "text_feed"))
+    return text.word_count(read_table(spark, folder, "text_feed"))
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most frequent feed words."""
-    return feed.feed_top_words(read_table(spark, folder, "text_feed"), 20)
+    return text.top_words(read_table(spark, folder, "text_feed"), 20)
 
 
 def feed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every space-separated piece of every feed line with its position."""
-    return feed.feed_tokens(read_table(spark, folder, "text_feed")).select(
+    return text.tokenize(read_table(spark, folder, "text_feed"), keep=("file_name", "line_no")).select(
         "file_name", "line_no", F.col("position").cast("int").alias("position"), "word"
     )

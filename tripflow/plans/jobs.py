@@ -105,7 +105,7 @@ def hourly_duration_job(spark: SparkSession, trips_path: str, out_path: str, fmt
     if fmt == "text":
         write_text_report(result, out_path, HOURLY_REPORT_HEADER, HOURLY_REPORT_SEP, [("HourOfDay", False)])
         return read_hourly_report(spark, out_path)
-    write_tsv(result, out_path, single_file=True, order_by=[F.col("HourOfDay").asc_nulls_last()])
+    write_tsv(result, out_path, order_by=[F.col("HourOfDay").asc_nulls_last()])
     return read_tsv_lines(spark, out_path, HOURLY_COLUMNS)
 
 
@@ -146,7 +146,7 @@ def fastest_trips_job(
             result, out_path, FASTEST_REPORT_HEADER, FASTEST_REPORT_SEP, [("Speed", True), ("TripID", False), ("VendorID", False)]
         )
         return read_fastest_report(spark, out_path)
-    write_tsv(result, out_path, single_file=True, order_by=trips.fastest_order())
+    write_tsv(result, out_path, order_by=trips.fastest_order())
     return read_tsv_lines(spark, out_path, FASTEST_COLUMNS)
 
 

@@ -41,7 +41,6 @@ from tripflow.operators.relational import (
     left_lookup_few,
     mean_by,
     share_of,
-    spread_narrow_input,
     top_k,
     top_k_per_group,
 )
@@ -185,12 +184,10 @@ def fastest_trips(
     published row order.  Ranking happens before the vendor join, so a trip with two
     vendor rows yields two rows and a trip without one yields a null vendor.
 
-    Plan: one pass over trips keeps k rows per task (no full sort); the k ids
-    then filter the vendor scan directly, so vendors are neither shuffled nor
-    broadcast whole.  An input read by fewer tasks than there are cores is
-    first spread over the cores, as the per-row trigonometry dominates.
+    Plan: one pass over trips keeps k rows per task (no full sort); the vendor
+    table is then cut down to the k ids before it is joined.
     """
-    typed = parse_trips(spread_narrow_input(after_cutoff(raw, after), "trip_id", "start_date"))
+    typed = parse_trips(after_cutoff(raw, after))
     scored = typed.select(F.col("trip_id"), trip_speed(typed, formula).alias("speed"))
     best = top_k(scored, k, [F.col("speed").desc_nulls_last(), F.col("trip_id").asc_nulls_last()])
     joined = left_lookup_few(best, vendors.select("trip_id", "vendor_id"), "trip_id")
@@ -199,6 +196,11 @@ def fastest_trips(
     )
 
 
+def _vendor_copies(vendors: DataFrame) -> DataFrame:
+    """Vendor rows counted per trip id and label."""
+    return vendors.groupBy("trip_id", "vendor_id").agg(F.count(F.lit(1)).alias("copies"))
+
+
 def fastest_trips_by_vendor(
     raw: DataFrame,
     vendors: DataFrame,
@@ -214,12 +216,15 @@ def fastest_trips_by_vendor(
     k rows per label and task before its shuffle, so the busiest label never
     funnels all its trips into one task.
     """
-    typed = parse_trips(spread_narrow_input(after_cutoff(raw, after), "trip_id", "start_date"))
+    typed = parse_trips(after_cutoff(raw, after))
+    order = [F.col("speed").desc_nulls_last(), F.col("trip_id").asc_nulls_last()]
     scored = typed.select(F.col("trip_id"), trip_speed(typed, formula).alias("speed"))
-    labelled = left_join_skew_safe(scored, vendors.select("trip_id", "vendor_id"), "trip_id")
-    best = top_k_per_group(
-        labelled, ["vendor_id"], k, [F.col("speed").desc_nulls_last(), F.col("trip_id").asc_nulls_last()]
-    )
+    # No trip id can fill more than k places of a label, so neither side needs more than k of its rows.
+    scored = top_k_per_group(scored, ["trip_id"], k, order).drop("rank")
+    labels = _vendor_copies(vendors).withColumn("copies", F.least("copies", F.lit(k)).cast("int"))
+    labelled = left_join_skew_safe(scored, labels, "trip_id")
+    labelled = labelled.select("trip_id", "speed", "vendor_id", F.explode(F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1)))))
+    best = top_k_per_group(labelled, ["vendor_id"], k, order)
     return best.select("vendor_id", "rank", "trip_id", "speed")
 
 
@@ -230,19 +235,27 @@ def vendor_speed_profile(
 
     Each trip row counts once per vendor row of its id; trips without a
     vendor row form the null label.  ``zero_share`` is the share of those
-    rows whose start and finish are the same second.  The speeds are
-    aggregated map-side, so a label holding most trips ships one partial
-    row per task.
+    rows whose start and finish are the same second.  Both tables are summed
+    up per trip id before they are joined, so an id with many rows in both
+    joins a few rows only.
     """
-    typed = parse_trips(spread_narrow_input(after_cutoff(raw, after), "trip_id", "start_date"))
+    typed = parse_trips(after_cutoff(raw, after))
     secs = duration_seconds(F.col("start_ts"), F.col("finish_ts"))
     scored = typed.select(F.col("trip_id"), trip_speed(typed, formula).alias("speed"), (secs == 0).alias("zero"))
-    labelled = left_join_skew_safe(scored, vendors.select("trip_id", "vendor_id"), "trip_id")
-    return labelled.groupBy("vendor_id").agg(
+    per_trip = scored.groupBy("trip_id").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.avg("speed").alias("avg_speed"),
+        F.sum("speed").alias("speed"),
+        F.count("speed").alias("speeds"),
         F.max("speed").alias("max_speed"),
-        F.try_divide(F.count_if(F.coalesce(F.col("zero"), F.lit(False))), F.count(F.lit(1))).alias("zero_share"),
+        F.count_if(F.coalesce(F.col("zero"), F.lit(False))).alias("zeros"),
+    )
+    labelled = left_join_skew_safe(per_trip, _vendor_copies(vendors), "trip_id")
+    copies = F.coalesce("copies", F.lit(1))
+    return labelled.groupBy("vendor_id").agg(
+        F.sum(F.col("trips") * copies).alias("trips"),
+        F.try_divide(F.sum(F.col("speed") * copies), F.sum(F.col("speeds") * copies)).alias("avg_speed"),
+        F.max("max_speed").alias("max_speed"),
+        F.try_divide(F.sum(F.col("zeros") * copies), F.sum(F.col("trips") * copies)).alias("zero_share"),
     )
 
 
@@ -250,12 +263,22 @@ def vendor_daily_counts(raw: DataFrame, vendors: DataFrame) -> DataFrame:
     """Trip rows per vendor label and calendar start date: ``vendor_id, start_day, trips``.
 
     Each trip row counts once per vendor row of its id; trips without a
-    vendor row form the null label and invalid starts the null date.  The
-    join is skew-safe and the count combines map-side.
+    vendor row form the null label and invalid starts the null date.  Both
+    tables are counted per trip id before they are joined.
+    """
+    days = raw.groupBy("trip_id", start_day(parse_time("start_date")).alias("start_day")).agg(F.count(F.lit(1)).alias("trips"))
+    labelled = left_join_skew_safe(days, _vendor_copies(vendors), "trip_id")
+    return labelled.groupBy("vendor_id", "start_day").agg(F.sum(F.col("trips") * F.coalesce("copies", F.lit(1))).alias("trips"))
+
+
+def hourly_speed_profile(raw: DataFrame, after: str | _dt.date = DEFAULT_CUTOFF, formula: str = "legacy") -> DataFrame:
+    """Mean and maximum speed per start hour after ``after``: ``hour_of_day, avg_speed, max_speed``.
+
+    Trips without a speed count toward neither; an hour with none gets nulls.
     """
-    days = raw.select("trip_id", start_day(parse_time("start_date")).alias("start_day"))
-    labelled = left_join_skew_safe(days, vendors.select("trip_id", "vendor_id"), "trip_id")
-    return labelled.groupBy("vendor_id", "start_day").agg(F.count(F.lit(1)).alias("trips"))
+    typed = parse_trips(after_cutoff(raw, after))
+    speeds = typed.select(hour_label(F.col("start_ts")).alias("hour_of_day"), trip_speed(typed, formula).alias("speed"))
+    return speeds.groupBy("hour_of_day").agg(F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"))
 
 
 def trips_per_day_and_hour(raw: DataFrame) -> DataFrame:

@@ -170,3 +170,7 @@ VENDOR_DAILY_COUNTS_SQL = f"""WITH {PARSED_TRIPS_CTE}
 SELECT v.vendor_id, CAST(t.start_ts AS DATE) AS start_day, count(*) AS trips
 FROM trips t LEFT JOIN trip_vendors v ON v.trip_id = t.trip_id
 GROUP BY 1, 2"""
+
+HOURLY_SPEED_PROFILE_SQL = f"""WITH {PARSED_TRIPS_CTE}
+SELECT lpad(CAST(hour(start_ts) AS VARCHAR), 2, '0') AS hour_of_day, avg(speed_legacy) AS avg_speed, max(speed_legacy) AS max_speed
+FROM trips WHERE after_cutoff GROUP BY 1"""
