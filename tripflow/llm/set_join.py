@@ -28,6 +28,9 @@ from tripflow.llm.words import distinct, find_words, mixed, row_slices
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
+#: A signature's mark is its level times this, plus the segments its set may still leave out.
+_MARK = 4096
+
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """The distinct shingle hashes of each text in ascending order.
@@ -92,7 +95,8 @@ class Bands:
         return 2 * self.tops[level] * (100 - self.percent) // (100 + self.percent)
 
     def spare(self, level: int) -> int:
-        return min(4, self.tops[level] // 10)
+        """Segments that a set may leave out; alike sets share more than that, chance neighbours seldom do."""
+        return min(max(min(4, self.tops[level] // 10), self.differences(level) // 4), _MARK - 1)
 
     def segments(self, level: int) -> int:
         return self.differences(level) + 1 + self.spare(level)
@@ -149,7 +153,7 @@ def _signatures(words: int, percent: int):
                     for level, spare, own in set_signatures(shingles, bands):
                         signatures.append(own)
                         names.append(np.full(len(own), name))
-                        marks.append(np.full(len(own), level * 8 + spare, np.int32))
+                        marks.append(np.full(len(own), level * _MARK + spare, np.int32))
                 if signatures:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signatures).view(np.int64)), pa.array(np.concatenate(names)), pa.array(np.concatenate(marks))], ["signature", "name", "mark"])
 
@@ -218,7 +222,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     crowd = shared.groupBy("signature").agg(F.count("*").alias("crowd"))
     cost = F.row_number().over(Window.partitionBy("name", "mark").orderBy(F.desc("crowd"), "signature"))
-    looked_up = stored(shared.join(crowd, "signature").withColumn("cost", cost).where("cost > mark % 8").select("signature", "name", "crowd"), "looked-up")
+    looked_up = stored(shared.join(crowd, "signature").withColumn("cost", cost).where(f"cost > mark % {_MARK}").select("signature", "name", "crowd"), "looked-up")
 
     met = sets.where("doc_id is not null").join(looked_up.select("name").distinct(), "name")
     met = stored(met.groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "met")
