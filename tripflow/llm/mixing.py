@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 MOST_SOURCES = 1000
 
 #: Rows that one sort within a source holds, about.
-RUN_ROWS = 10_000
+RUN_ROWS = 1000
 
 
 def frame_parts(weights: np.ndarray, frame: int) -> np.ndarray:
