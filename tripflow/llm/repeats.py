@@ -7,8 +7,10 @@ smallest-hashed short substring in it, so equal windows have equal
 representatives at equal offsets.  Consecutive windows with one representative
 form a segment, about one for forty bytes.  Spark's disk-backed sort brings
 segments with one representative together in corpus order.  Segments that are
-equal settle all their windows at once; only where different segments share a
-representative are single windows sorted as well.
+equal settle all their windows at once.  Where different segments share a
+representative, they are cut into blocks of windows at set distances from it, and
+blocks that share the bytes common to all their windows are compared likewise.
+Only where such blocks differ are single windows sorted as well.
 """
 
 from __future__ import annotations
@@ -59,7 +61,7 @@ def _representatives(grams: np.ndarray, reach: int) -> np.ndarray:
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(position, windows, representative, content) of the segments of all texts, some at a time."""
+    """(position, windows, way to the representative, its hash, content) of the segments of all texts, some at a time."""
     ends = np.repeat(offsets[1:], np.diff(offsets))
     at = 0
     while at + window <= len(data):
@@ -73,7 +75,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[tu
         first = np.flatnonzero(new & inside)
         boundary = np.flatnonzero(np.append(new | ~inside, True))
         last = boundary[np.searchsorted(boundary, first, side="right")] - 1
-        yield first + at, last - first + 1, grams[chosen[first]], mixed(windows[first] * np.uint64(31) + windows[last] + (last - first).astype(np.uint64))
+        yield first + at, last - first + 1, chosen[first] - first, grams[chosen[first]], mixed(windows[first] * np.uint64(31) + windows[last] + (last - first).astype(np.uint64))
         at += len(windows)
 
 
@@ -90,18 +92,19 @@ def _first_in_batch(keys: tuple[np.ndarray, ...], ids: np.ndarray, place: np.nda
     return out
 
 
-_ROW = "group_key long, content long, doc_id long, start long, windows long, repeated boolean"
+_ROW = "group_key long, content long, doc_id long, start long, windows int, anchor int, repeated boolean"
+_MARK = "doc_id long, start long, windows int, anchor int, repeated boolean"
 
 
-def _rows(group, content, ids, start, windows, repeated) -> pa.RecordBatch:
-    columns = [np.asarray(group).view(np.int64), np.asarray(content).view(np.int64), ids, start, windows, repeated]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["group_key", "content", "doc_id", "start", "windows", "repeated"])
+def _rows(group, content, ids, start, windows, anchor, repeated) -> pa.RecordBatch:
+    columns = [np.asarray(group).view(np.int64), np.asarray(content).view(np.int64), ids, start, windows.astype(np.int32), anchor.astype(np.int32), repeated]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["group_key", "content", "doc_id", "start", "windows", "anchor", "repeated"])
 
 
-def _settled(group, content, ids, start, windows) -> Iterator[pa.RecordBatch]:
+def _settled(group, content, ids, start, windows, anchor) -> Iterator[pa.RecordBatch]:
     """Rows for the sort; what has an earlier copy in the batch is known to repeat and travels as joined stretches."""
     first = _first_in_batch((group, content), ids, start)
-    yield _rows(group[first], content[first], ids[first], start[first], windows[first], np.zeros(first.sum(), bool))
+    yield _rows(group[first], content[first], ids[first], start[first], windows[first], anchor[first], np.zeros(first.sum(), bool))
     ids, start, windows = ids[~first], start[~first], windows[~first]
     if len(ids):
         order = np.lexsort((start, ids))
@@ -111,7 +114,7 @@ def _settled(group, content, ids, start, windows) -> Iterator[pa.RecordBatch]:
         at = np.flatnonzero(begins)
         total = np.add.reduceat(windows, at)
         spread = mixed(ids[at].view(np.uint64) + start[at].view(np.uint64))
-        yield _rows(spread, spread, ids[at], start[at], total, np.ones(len(at), bool))
+        yield _rows(spread, spread, ids[at], start[at], total, np.zeros(len(at)), np.ones(len(at), bool))
 
 
 def _cut_segments(window: int):
@@ -122,15 +125,33 @@ def _cut_segments(window: int):
                 ids = batch.column("doc_id")[first:stop].to_numpy()
                 found = list(_segments(data, offsets, window))
                 if found:
-                    position, windows, group, content = (np.concatenate(x) for x in zip(*found, strict=True))
+                    position, windows, anchor, group, content = (np.concatenate(x) for x in zip(*found, strict=True))
                     text = np.searchsorted(offsets, position, side="right") - 1
-                    yield from _settled(group, content, ids[text], position - offsets[text], windows)
+                    yield from _settled(group, content, ids[text], position - offsets[text], windows, anchor)
 
     return cut
 
 
-def _open_windows(window: int):
-    """Every window of the segments that are still open, hashed."""
+def _hashes_at(data: np.ndarray, *wanted: tuple[int, np.ndarray]) -> list[np.ndarray]:
+    """For each (size, positions) the hashes of the substrings of that size there."""
+    sizes = tuple({size for size, _ in wanted})
+    out = [np.empty(len(positions), dtype=np.uint64) for _, positions in wanted]
+    for at in range(0, len(data), STEP):
+        here = [np.flatnonzero((positions >= at) & (positions < at + STEP)) for _, positions in wanted]
+        if any(map(len, here)):
+            hashes = dict(zip(sizes, _rolling(data[at : at + STEP + max(sizes) - 1], sizes), strict=True))
+            for result, (size, positions), rows in zip(out, wanted, here, strict=True):
+                result[rows] = hashes[size][positions[rows] - at]
+    return out
+
+
+def _cut_open(window: int, block: int):
+    """Cut the stretches that are still open into blocks of at most ``block`` windows.
+
+    Blocks end at multiples of ``block`` before the representative, so equal
+    windows lie in blocks at the same place.  All windows of such a block have
+    ``window - block + 1`` bytes in common, which make its group.
+    """
 
     def cut(batches):
         for batch in batches:
@@ -138,23 +159,25 @@ def _open_windows(window: int):
             for first, stop in row_slices(texts, 4 * STEP):
                 part = batch.slice(first, stop - first)
                 data, offsets = utf8(texts[first:stop])
-                counts = np.diff(part.column("starts").offsets.to_numpy())
-                base = np.repeat(offsets[:-1], counts)
-                start, windows = (part.column(c).flatten().to_numpy() for c in ("starts", "counts"))
-                ids = np.repeat(part.column("doc_id").to_numpy(), counts)
-                keep = base + start + windows + window - 1 <= np.repeat(offsets[1:], counts)
-                base, start, windows, ids = base[keep], start[keep], windows[keep], ids[keep]
-                done = np.cumsum(windows)
-                if not len(done):
+                runs = np.diff(part.column("starts").offsets.to_numpy())
+                base, end, ids = (np.repeat(x, runs) for x in (offsets[:-1], offsets[1:], part.column("doc_id").to_numpy()))
+                start, windows, anchor = (part.column(c).flatten().to_numpy().astype(np.int64) for c in ("starts", "counts", "anchors"))
+                keep = base + start + windows + window - 1 <= end
+                base, ids, start, windows, anchor = (x[keep] for x in (base, ids, start, windows, anchor))
+                if not len(ids):
                     continue
-                place = np.arange(done[-1]) + np.repeat(start - (done - windows), windows)
-                position = place + np.repeat(base, windows)
-                hashes = np.empty(len(position), dtype=np.uint64)
-                for at in range(0, len(data), STEP):
-                    here = (position >= at) & (position < at + STEP)
-                    if here.any():
-                        hashes[here] = _rolling(data[at : at + STEP + window - 1], (window,))[0][position[here] - at]
-                yield from _settled(hashes, hashes, np.repeat(ids, windows), place, np.ones(len(place), np.int64))
+                farthest = anchor // block
+                blocks = farthest - (anchor - windows + 1) // block + 1
+                base, ids, start, windows, anchor, farthest = (np.repeat(x, blocks) for x in (base, ids, start, windows, anchor, farthest))
+                nearest = anchor - block * (farthest - np.arange(len(ids)) + np.repeat(np.cumsum(blocks) - blocks, blocks))
+                low, high = np.maximum(nearest - block + 1, 0), np.minimum(nearest, windows - 1)
+                at = base + start
+                if block == 1:
+                    group = content = _hashes_at(data, (window, at + low))[0]
+                else:
+                    group, left, right = _hashes_at(data, (window - block + 1, at + nearest), (window, at + low), (window, at + high))
+                    content = mixed(left * np.uint64(31) + right + (high - low).astype(np.uint64))
+                yield from _settled(group, content, ids, start + low, high - low + 1, np.zeros(len(ids)))
 
     return cut
 
@@ -165,10 +188,10 @@ def _later_copies(batches):
     A row is repeated if an earlier one has its content.  The first row of a
     content stays open if its group holds other contents too.
     """
-    names = ["group_key", "content", "doc_id", "start", "windows", "repeated"]
+    names = ["group_key", "content", "doc_id", "start", "windows", "anchor", "repeated"]
     before = None  # last row of the stream so far; whether its group has several contents; first row of that group
     for batch in batches:
-        group, content, ids, start, windows, known = (batch.column(c).to_numpy(zero_copy_only=False) for c in names)
+        group, content, ids, start, windows, anchor, known = (batch.column(c).to_numpy(zero_copy_only=False) for c in names)
         if not len(group):
             continue
         last = before["last"] if before else (~group[0], 0, 0, -1)
@@ -184,15 +207,15 @@ def _later_copies(batches):
         left_open = new_content & several[number] & ~known
         repeated = known | (~new_content & ~twin)
         out = repeated | left_open
-        parts = [ids[out], start[out], windows[out], repeated[out]]
+        parts = [ids[out], start[out], windows[out], anchor[out], repeated[out]]
         if before and several[0] and not before["several"]:  # the group's first row came in an earlier batch
-            parts = [np.append(p, v) for p, v in zip(parts, (*before["first"], False), strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(p) for p in parts], ["doc_id", "start", "windows", "repeated"])
+            parts = [np.append(p, np.array(v, p.dtype)) for p, v in zip(parts, (*before["first"], False), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(p) for p in parts], ["doc_id", "start", "windows", "anchor", "repeated"])
         heads = np.flatnonzero(new_group)
         before = {
             "last": (group[-1], content[-1], ids[-1], start[-1]),
             "several": bool(several[number[-1]]),
-            "first": (ids[heads[-1]], start[heads[-1]], windows[heads[-1]]) if len(heads) else before["first"],
+            "first": (ids[heads[-1]], start[heads[-1]], windows[heads[-1]], anchor[heads[-1]]) if len(heads) else before["first"],
         }
 
 
@@ -239,17 +262,22 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
         """Sort equal contents together, in corpus order, and mark the later ones."""
         keys = ["group_key", "content", "doc_id", "start"]
         sorted_rows = rows.repartition("group_key").sortWithinPartitions(*keys)
-        return sorted_rows.mapInArrow(_later_copies, "doc_id long, start long, windows long, repeated boolean")
+        return sorted_rows.mapInArrow(_later_copies, _MARK)
 
     def by_document(marks: DataFrame) -> DataFrame:
-        return marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("marks")).select(
-            "doc_id", F.col("marks.start").alias("starts"), F.col("marks.windows").alias("counts")
+        return marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("marks")).select(
+            "doc_id", F.col("marks.start").alias("starts"), F.col("marks.windows").alias("counts"), F.col("marks.anchor").alias("anchors")
         )
 
+    def recut(pieces: DataFrame, block: int) -> DataFrame:
+        """Compare what the pieces leave open again, in smaller ones."""
+        still_open = packed_texts(known).join(by_document(pieces.where("not repeated")), "doc_id")
+        return compared(still_open.select("doc_id", "size", "packed", "starts", "counts", "anchors").mapInArrow(_cut_open(window, block), _ROW))
+
     known = texts.where("doc_id is not null and octet_length(text) >= " + str(window))
     segments = stored(compared(known.mapInArrow(_cut_segments(window), _ROW)), "segments")
-    still_open = packed_texts(known).join(by_document(segments.where("not repeated")), "doc_id")
-    windows = compared(still_open.select("doc_id", "size", "packed", "starts", "counts").mapInArrow(_open_windows(window), _ROW))
-    repeated = segments.where("repeated").union(windows.where("repeated"))
+    blocks = stored(recut(segments, window // 5 + 1), "blocks")
+    windows = recut(blocks, 1)
+    repeated = segments.where("repeated").union(blocks.where("repeated")).union(windows.where("repeated"))
     marked = packed_texts(texts).join(by_document(repeated), "doc_id", "left").select("doc_id", "size", "packed", "starts", "counts")
     return marked.mapInArrow(_cut_text(window), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
