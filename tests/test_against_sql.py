@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tripflow.plans import feed_sql, folder_jobs, people_sql, trips_sql
+from tripflow.plans import demand_sql, feed_sql, folder_jobs, people_sql, trips_sql
 
 CASES = {
     "hourly_duration_parquet": trips_sql.HOURLY_DURATION_SQL,
@@ -32,6 +32,9 @@ CASES = {
     "trips_by_date_layout": trips_sql.TRIPS_BY_DATE_SQL,
     "apply_user_function": trips_sql.LEGACY_SPEED_SQL,
     "map_user_rows": trips_sql.HOUR_AND_MINUTES_AFTER_CUTOFF_SQL,
+    "load_trips": demand_sql.LOAD_TRIPS_SQL,
+    "pickup_hotspots": demand_sql.PICKUP_HOTSPOTS_SQL,
+    "trips_under_way": demand_sql.TRIPS_UNDER_WAY_SQL,
     "project_columns": people_sql.NAMES_SQL,
     "project_expressions": people_sql.AGE_PLUS_ONE_SQL,
     "filter_comparison": people_sql.OLDER_THAN_21_SQL,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import text
 from tripflow.operators.udf import apply_scalar_function, map_rows
-from tripflow.plans import jobs, people, trips, user_functions
+from tripflow.plans import demand, jobs, people, trips, user_functions
 from tripflow.session import scratch_path
 from tripflow.sinks.files import write_partitioned
 from tripflow.sources.files import read_generic, read_table, sql_on_file
@@ -93,6 +93,21 @@ def hourly_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
     return trips.hourly_speed_profile(_trips(spark, folder))
 
 
+def load_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean typed row per trip, stored beside the table of rejected rows."""
+    return demand.load_trips(spark, _trips(spark, folder), _vendors(spark, folder), scratch_path(spark, "loaded-trips"))
+
+
+def pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Places and days of March 2015 where pickups cluster significantly."""
+    return demand.pickup_hotspots(_trips(spark, folder))
+
+
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """The greatest number of trips under way at once in each hour."""
+    return demand.trips_under_way(_trips(spark, folder))
+
+
 def trips_per_day_and_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Trip rows and mean minutes per start date and hour."""
     return trips.trips_per_day_and_hour(_trips(spark, folder))
