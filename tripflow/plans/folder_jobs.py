@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import text
 from tripflow.operators.udf import apply_scalar_function, map_rows
-from tripflow.plans import demand, jobs, people, trips, user_functions
+from tripflow.plans import demand, forecast, jobs, people, trips, user_functions
 from tripflow.session import scratch_path
 from tripflow.sinks.files import write_partitioned
 from tripflow.sources.files import read_generic, read_table, sql_on_file
@@ -108,6 +108,12 @@ def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
     return demand.trips_under_way(_trips(spark, folder))
 
 
+def trip_duration_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted minutes of the trips after 2015-03-10, learnt from those before."""
+    raw = _trips(spark, folder)
+    return forecast.predict_durations(raw, forecast.learn_durations(spark, raw, scratch_path(spark, "durations")))
+
+
 def trips_per_day_and_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Trip rows and mean minutes per start date and hour."""
     return trips.trips_per_day_and_hour(_trips(spark, folder))
