@@ -166,14 +166,23 @@ def test_article_is_cut_out():
 def test_mix_keeps_shares_within_a_block(spark):
     import numpy as np
 
-    parts = mixing.frame_parts(np.array([5.0, 1, 1, 0.01]), 1000)
-    given = np.cumsum(mixing.frame_order(parts)[:, None] == np.arange(4), 0)
-    assert parts.sum() == 1000 and np.abs(given - np.arange(1, 1001)[:, None] * parts / 1000).max() < 1
+    for weights in ([5.0, 1, 1, 0.01], [9.5, *[1.0] * 19], [300.0, *[1.4] * 500], [1.0] * 1500):
+        share = np.array(weights) / sum(weights)
+        blocks = np.ceil(share * 20_000).astype(np.int64) + 1  # none runs out before place 20,000
+        schedule, source = mixing.Schedule(blocks, share), np.repeat(np.arange(len(share)), blocks)
+        places = schedule.places(source, np.arange(len(source)) - np.repeat(np.cumsum(blocks) - blocks, blocks))
+        assert sorted(places.tolist()) == list(range(len(source)))
+        order = np.empty_like(source)
+        order[places] = source
+        for i in {0, 1, len(share) - 1}:
+            assert np.abs(np.cumsum(order[:20_000] == i) - np.arange(1, 20_001) * share[i]).max() < 1
     docs = documents(spark, ODD_TEXTS + prose(50))
     mixed = mixing.mix_sources(docs, F.octet_length("text"), block=500)
     assert mixed.columns == [*docs.columns, "mix"]
     assert sorted(r.doc_id for r in mixed.collect()) == list(range(60))
     assert mixing.mix_sources(docs.limit(0), F.octet_length("text")).count() == 0
+    many = spark.range(1200).select("id", F.col("id").cast("string").alias("source"))
+    assert mixing.mix_sources(many, F.lit(1)).select("mix.place").distinct().count() == 1200
 
 
 def test_scores_on_held_out_labels(spark, sf_small):

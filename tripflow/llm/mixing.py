@@ -1,11 +1,11 @@
 """Interleaving sources in fixed proportions by proportionate-fair scheduling.
 
-Each source is cut into blocks of about equal size.  Block j of a source with
-weight w may not come before place j / w and is due at (j + 1) / w; among blocks
-that may come, the one due first is next.  So after any number of blocks every
-source is less than one block away from its share.  With weights in whole parts
-of a frame the order repeats itself frame by frame.  It is worked out for one
-frame only, and every document finds its own place from its block number.
+Each source is cut into blocks of about equal size.  If all sources flowed at
+once, each at its weight, block j of a source would flow from one exact place to
+another.  It may not come before the first of these and is due at the second;
+among blocks that may come, the one due first is next.  So after any number of
+blocks every source is less than one block away from its share, however many
+sources there are and however long the run is.
 """
 
 from __future__ import annotations
@@ -18,73 +18,55 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: More sources than this can't be given shares in one frame.
-MOST_SOURCES = 1000
-
 #: Rows that one sort within a source holds, about.
 RUN_ROWS = 1000
 
 
-def frame_parts(weights: np.ndarray, frame: int) -> np.ndarray:
-    """Whole parts of a frame, one at least, as close to the weights as they can be."""
-    exact = weights / weights.sum() * (frame - len(weights)) + 1
-    parts = np.floor(exact).astype(np.int64)
-    parts[np.argsort(parts - exact, kind="stable")[: frame - parts.sum()]] += 1
-    return parts
-
+def flow_places(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place and deadline of every block, source by source.
 
-def frame_order(parts: np.ndarray) -> np.ndarray:
-    """Source of each place in a frame: of the blocks released, the one with the earliest deadline."""
-    frame = int(parts.sum())
-    waiting = [(0, i, 0) for i in range(len(parts))]  # release, source, block
-    ready: list[tuple[int, int, int]] = []
-    order = np.zeros(frame, dtype=np.int64)
-    for place in range(frame):
-        while waiting and waiting[0][0] <= place:
-            _, i, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(j + 1) * frame // int(parts[i])), i, j))
-        _, i, j = heapq.heappop(ready)
-        order[place] = i
-        if j + 1 < parts[i]:
-            heapq.heappush(waiting, ((j + 1) * frame // int(parts[i]), i, j + 1))
-    return order
+    Once a source has given all its blocks, the others share its part.
+    """
+    ends = blocks / weights  # when each source runs dry, if it gives its weight per unit of time
+    order = np.argsort(ends, kind="stable")
+    flowing = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0)
+    given = np.cumsum(blocks[order]) + ends[order] * flowing
+    times, given = np.append(0, ends[order]), np.append(0, given)
+    block = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    weight = np.repeat(weights, blocks)
+    # Rounding errors must not move a place that is whole.
+    first, due = (np.round(np.interp(x / weight, times, given), 6) for x in (block, block + 1))
+    return np.floor(first).astype(np.int64), np.ceil(due).astype(np.int64)
 
 
 class Schedule:
-    """Places of all blocks of all sources.
-
-    When a source has given all its blocks, the others share its part.
-    """
-
-    def __init__(self, blocks: np.ndarray, weights: np.ndarray, frame: int):
-        frame, left, place = max(frame, 2 * len(blocks)), blocks.copy(), 0
-        self.frame = frame
-        self.phases: list[list[tuple[int, int, np.ndarray]]] = [[] for _ in blocks]  # first block, first place, places in a frame
-        while (left > 0).any():
-            active = np.flatnonzero(left > 0)
-            parts = frame_parts(weights[active], frame)
-            order = frame_order(parts)
-            frames = max(1, int((left[active] // parts).min()))
-            for k, i in enumerate(active.tolist()):
-                self.phases[i].append((int(blocks[i] - left[i]), place, np.flatnonzero(order == k)))
-            left[active] -= np.minimum(left[active], parts * frames)
-            place += frames * frame
+    """Places of all blocks of all sources."""
+
+    def __init__(self, blocks: np.ndarray, weights: np.ndarray):
+        # Without a weight a source waits until the others have run dry.
+        weights = np.where(weights > 0, weights, 1e-9 * max(weights.max(initial=0), 1e-9))
+        first, due = flow_places(blocks, weights / weights.sum())
+        self.begins = np.cumsum(blocks) - blocks
+        self.table = np.zeros(len(first), dtype=np.int64)
+        place, ready = 0, []
+        order = np.argsort(first, kind="stable")
+        for at in range(0, len(order), 1 << 16):
+            some = order[at : at + (1 << 16)]
+            for begin, end, i in zip(first[some].tolist(), due[some].tolist(), some.tolist(), strict=True):
+                while place < begin and ready:
+                    self.table[heapq.heappop(ready)[1]] = place
+                    place += 1
+                heapq.heappush(ready, (end, i))
+        while ready:
+            self.table[heapq.heappop(ready)[1]] = place
+            place += 1
 
     def places(self, source: np.ndarray, block: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(block), dtype=np.int64)
-        for i in np.unique(source).tolist():
-            own = np.flatnonzero(source == i)
-            phase = np.searchsorted([first for first, _, _ in self.phases[i]], block[own], side="right") - 1
-            for p in np.unique(phase).tolist():
-                first, place, slots = self.phases[i][p]
-                rows = own[phase == p]
-                frames, slot = np.divmod(block[rows] - first, len(slots))
-                out[rows] = place + frames * self.frame + slots[slot]
-        return out
+        return self.table[self.begins[source] + block]
 
 
 def mix_sources(
-    docs: DataFrame, size: Column, source: str = "source", weights: Mapping[str | None, float] | None = None, evenness: float = 0.5, block: int = 20_000, frame: int = 1000
+    docs: DataFrame, size: Column, source: str = "source", weights: Mapping[str | None, float] | None = None, evenness: float = 0.5, block: int = 20_000
 ) -> DataFrame:
     """``docs`` with a column ``mix``: ``(place, within)``, by which to sort for the mixed order.
 
@@ -103,14 +85,12 @@ def mix_sources(
     # A run is a stretch of the hash order, so that no source is sorted in one task.
     rows = rows.withColumn("run", F.floor((F.col("order") / 2.0**64 + 0.5) * runs))
     totals = rows.groupBy("source", "run").agg(F.sum("size").alias("total"))
-    sizes = totals.groupBy("source").agg(F.sum("total").alias("total")).limit(MOST_SOURCES + 1).collect()
-    if len(sizes) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources; name a coarser column")
+    sizes = totals.groupBy("source").agg(F.sum("total").alias("total")).collect()  # a row for each source
     sizes.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     number = {r["source"]: i for i, r in enumerate(sizes)}
     total = np.array([r["total"] for r in sizes], dtype=np.int64)
     share = np.array([max(1.0, r["total"]) ** evenness if weights is None else weights.get(r["source"], min(weights.values())) for r in sizes], dtype=np.float64)
-    schedule = Schedule(total // block + 1, share, frame)
+    plan = docs.sparkSession.sparkContext.broadcast((number, Schedule(total // block + 1, share)))
 
     before = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(F.col("source").alias("of"), F.col("run").alias("at"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("start"))
@@ -120,6 +100,7 @@ def mix_sources(
 
     @F.arrow_udf("long")
     def place(source: pa.Array, start: pa.Array) -> pa.Array:
+        number, schedule = plan.value
         own = np.array([number[x] for x in source.to_pylist()], dtype=np.int64)
         return pa.array(schedule.places(own, start.to_numpy() // block))
 
