@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.mixing import mix_sources
-from tripflow.llm.packing import pack_documents
+from tripflow.llm.packing import pack_in_order
 from tripflow.llm.pseudonyms import pseudonymise
 from tripflow.llm.queries import DEFAULT_KEY
 from tripflow.llm.scratch import stored
@@ -51,8 +51,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Place all documents in training sequences of 2048 tokens."""
-    return pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    """Place all documents in training sequences of 2048 tokens, which keep to the mixed order."""
+    return pack_in_order(docs, os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [

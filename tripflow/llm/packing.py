@@ -7,26 +7,39 @@ takes the longest piece left and, by subset sums on a bitset, the combination
 of other lengths that fills it best.  A combination is used as often as the
 counts allow.  The plan stays small whatever the corpus holds; every piece then
 finds its own place in it from its rank among pieces of its length.
+
+Where the order of the documents matters, as after mixing sources, the corpus is
+cut into stretches.  Within one, every sequence begins with the oldest piece left
+and is filled with what fits best among the next few.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.llm.grouped import groups
 from tripflow.llm.scratch import stored
 from tripflow.llm.tokens import WordwiseTokenizer
 
 #: Id that ends every document.
 END = 0
 
+#: Sequences in a stretch that is packed in order, about.
+STRETCH = 512
+
+#: Pieces among which a sequence that is packed in order finds its filling.
+AHEAD = 256
+
 
 @dataclass
 class Combination:
@@ -109,7 +122,32 @@ class Places:
         return sequence, offset
 
 
-def _pieces(tokenizer_dir: str, capacity: int, with_ids: bool):
+def fill_in_order(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece; no sequence begins before an older piece has its place."""
+    sequence, offset = np.full(len(lengths), -1, np.int64), np.zeros(len(lengths), np.int64)
+    waiting: dict[int, deque[int]] = {}
+    read = held = number = 0
+    for oldest, length in enumerate(lengths):
+        if sequence[oldest] >= 0:
+            continue
+        while read < len(lengths) and held < AHEAD:
+            waiting.setdefault(lengths[read], deque()).append(read)
+            read, held = read + 1, held + 1
+        chosen = [waiting[length].popleft()]
+        counts = {x: len(own) for x, own in waiting.items() if own}
+        chosen += [waiting[x].popleft() for x in fullest(capacity - length, counts)]
+        end = 0
+        for i in sorted(chosen):
+            sequence[i], offset[i] = number, end
+            end += lengths[i]
+        for x in {lengths[i] for i in chosen}:
+            if not waiting[x]:
+                del waiting[x]
+        held, number = held - len(chosen), number + 1
+    return sequence, offset
+
+
+def _pieces(tokenizer_dir: str, capacity: int, with_ids: bool, kept: tuple[str, ...] = ()):
     def cut(batches):
         tokenizer, task, seen = WordwiseTokenizer(tokenizer_dir), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
@@ -136,7 +174,8 @@ def _pieces(tokenizer_dir: str, capacity: int, with_ids: bool):
             if with_ids:
                 columns.append(pa.array([[*x.tolist(), END] if end else x.tolist() for x, end in zip(ends, last.tolist(), strict=True)], pa.list_(pa.int32())))
                 names.append("ids")
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+            columns += [batch.column(c).take(pa.array(doc)) for c in kept]
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [*names, *kept])
 
     return cut
 
@@ -174,3 +213,48 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, wi
     return pieces.join(ranks, ["task", "length"]).mapInArrow(
         place, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids + ", sequence_id long, offset long"
     )
+
+
+def pack_in_order(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048) -> DataFrame:
+    """Like :func:`pack_documents`, but sequences follow the order of the documents.
+
+    That is the order in which the files hold them, or that of the partitions if
+    ``docs`` is not read straight from files.  A piece strays from its place by a
+    few hundred pieces at most.  Each stretch of the corpus may end in a few
+    sequences with room left.
+    """
+    row = F.monotonically_increasing_id().alias("row")
+    try:
+        placed = docs.select("doc_id", "text", F.input_file_name().alias("file"), F.input_file_block_start().alias("block"), row)
+    except AnalysisException:  # rows joined from several tables come from no one file
+        placed = docs.select("doc_id", "text", F.lit("").alias("file"), F.lit(0).cast("long").alias("block"), row)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, task long, place long, file string, block long, row long"
+    pieces = stored(placed.mapInArrow(_pieces(tokenizer_dir, capacity, False, ("file", "block", "row")), schema), "pieces")
+    pieces = pieces.withColumn("run", F.shiftright("row", 8))
+    # Only a row for each 256 documents, and later one for each stretch, is put in order in one task.
+    # File numbers that outgrow their leading zeros make longer names.
+    in_order = Window.orderBy(F.length("file"), "file", "block", "run")
+    before = F.coalesce(F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    runs = pieces.groupBy("file", "block", "run").agg(F.sum("length").alias("tokens"))
+    runs = runs.select("file", "block", "run", F.row_number().over(in_order).alias("turn"), F.floor(before / (capacity * STRETCH)).alias("stretch"))
+
+    def fill(batches):
+        for table in groups(batches, ["stretch"]):
+            sequence, offset = fill_in_order(table.column("length").to_pylist(), capacity)
+            table = table.select([*kept, "stretch"]).append_column("sequence", pa.array(sequence)).append_column("offset", pa.array(offset))
+            yield from table.combine_chunks().to_batches()
+
+    kept = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    filled = stored(
+        pieces.join(runs, ["file", "block", "run"])
+        .select(*kept, "stretch", "turn", "row")
+        .repartition("stretch")
+        .sortWithinPartitions("stretch", "turn", "row", "piece")
+        .mapInArrow(fill, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, stretch long, sequence long, offset long"),
+        "filled",
+    )
+    sizes = filled.groupBy("stretch").agg((F.max("sequence") + 1).alias("sequences"))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select("stretch", F.coalesce(F.sum("sequences").over(earlier), F.lit(0)).alias("first"))
+    return filled.join(firsts, "stretch").select(*kept, (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset")
