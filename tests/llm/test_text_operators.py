@@ -155,6 +155,25 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert days.agg(F.countDistinct("x"), F.min("x"), F.max("x")).first()[:] == (3000, 0, 2999)
 
 
+def test_pseudonyms_of_printed_forms(spark):
+    # All values are made up.
+    texts = [
+        "born 12/25/1980.", "IBAN DE89 3704 0044 0532 0130 00 AND MORE", "IBAN DE89370400440532013000", "BE68 5390 0754 7034 BANK", "call +33 1 23 45 67 89 now",
+        "call 01 23 45 67 89 now", "call +34 91 234 56 78 now", "not 13/32/1980", "ES91 2100 0418 4502 0005 1332 1234",
+    ]
+    got = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    forms = [
+        r"born (0\d|1[0-2])/(1[3-9]|2\d|3[01])/\d{4}\.", r"IBAN DE\d\d( \d{4}){4} \d\d AND MORE", r"IBAN DE\d{20}", r"BE\d\d( \d{4}){3} BANK", r"call \+33 \d( \d\d){4} now",
+        r"call 0\d( \d\d){4} now", r"call \+34 \d\d \d{3} \d\d \d\d now", "not 13/32/1980", r"ES\d\d( \d{4}){5} 1234",
+    ]
+    assert all(re.fullmatch(form, after) for form, after in zip(forms, got, strict=True)), got
+    assert [a == b for a, b in zip(texts, got, strict=True)] == [False] * 7 + [True, False]
+    assert got[1].replace(" ", "")[4:26] == got[2][5:]
+    days = spark.sql("select date_format(date_add(date'1970-01-01', cast(id as int)), 'MM/dd/yyyy') text from range(2000)").where("substr(text, 4, 2) > 12")
+    hidden = days.select(pseudonyms.pseudonymised(F.col("text"), "key").alias("x"))
+    assert hidden.distinct().count() == days.count() == hidden.where("substr(x, 4, 2) > 12").count()
+
+
 def test_article_is_cut_out():
     page = """<html><head><title>T</title><style>p{x:"</p>"}</style></head><body><nav><a href=/a>Home</a></nav><div class="ad">Buy, now</div>
       <div id=content><h1>Head &amp; line</h1><p>First, long   paragraph<br>of text, with commas, and more.<p>Second <b>bo</b>ld one, also long enough.

@@ -19,13 +19,27 @@ ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
+#: Countries by the length of their IBANs.  Printed in groups, only the length tells where one ends.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+_GROUPED_IBAN = "|".join(
+    rf"(?:{'|'.join(names.split())})\d{{2}}(?: [A-Z0-9]{{4}}){{{size // 4 - 1}}}" + rf" [A-Z0-9]{{{size % 4}}}" * (size % 4 > 0) for size, names in IBAN_COUNTRIES.items()
+)
+
 #: What is looked for, by kind; the first kind that fits a place wins.  Every
 #: value has a digit or an @, so texts without either need no closer look.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w.-])\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}(?![\w-])",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w.-])\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}(?![\w-])"
+    # Groups of two: +33 1 23 45 67 89, 01 23 45 67 89 and +34 91 234 56 78.
+    r"|(?<![\w+])\+\d{1,3}[ .-]?(?:\(0\) ?)?\d(?:[ .-]?\d{2}){4}(?!\d)|(?<![\w+])\+\d{1,3}[ .-]\d{2,3}[ .-]\d{3}[ .-]\d{2}[ .-]\d{2}(?!\d)"
+    r"|(?<![\w.+-])(?<!\d )0[1-9](?:(?: \d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4})(?![\w-]|[ .]\d)",
     "card": r"(?<![\w.-])(?:\d{13,19}|(?:\d{4} ){3}\d{4}|(?:\d{4}-){3}\d{4}|\d{4} \d{6} \d{5})(?![\w-])",
-    "iban": r"(?<!\w)[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?!\w)",
+    "iban": rf"(?<!\w)(?:[A-Z]{{2}}\d{{2}}[A-Z0-9]{{11,30}}|{_GROUPED_IBAN})(?!\w)",
     "social": r"(?<![\w-])[0-8]\d{2}-\d{2}-\d{4}(?![\w-])",
     "ip": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)",
     "date": r"(?<![\w-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w-])",
@@ -123,17 +137,23 @@ def _mod97(text: Column) -> Column:
 
 
 def _iban(text: Column, key: str) -> Column:
-    country = F.left(text, F.lit(2))
-    valid = _mod97(F.concat(_rest(text, 5), F.left(text, F.lit(4)))) == 1
-    return F.when(
-        valid,
-        _given(permuted_text(_rest(text, 5), f"{key} iban"), lambda x: F.concat(country, F.lpad((98 - _mod97(F.concat(x, country, F.lit("00")))).cast("string"), 2, "0"), x)),
-    ).otherwise(text)
+    """The same account gets the same pseudonym whether or not it is printed in groups."""
+
+    def moved(plain: Column) -> Column:
+        country = F.left(plain, F.lit(2))
+        valid = _mod97(F.concat(_rest(plain, 5), F.left(plain, F.lit(4)))) == 1
+        return F.when(
+            valid,
+            _given(permuted_text(_rest(plain, 5), f"{key} iban"), lambda x: F.concat(country, F.lpad((98 - _mod97(F.concat(x, country, F.lit("00")))).cast("string"), 2, "0"), x)),
+        ).otherwise(plain)
+
+    hidden = moved(F.replace(text, F.lit(" "), F.lit("")))
+    return F.when(text.contains(" "), F.rtrim(F.regexp_replace(hidden, "(.{4})", "$1 "))).otherwise(hidden)
 
 
 def _phone(text: Column, key: str) -> Column:
-    """Keeps the country code; a number part that starts with 2 to 9 goes on doing so."""
-    code = F.regexp_extract(text, r"^(?:\+\d{1,3}[ .-]?)?\(?", 0)
+    """Keeps the country code or leading zero; a number part that starts with 2 to 9 goes on doing so."""
+    code = F.regexp_extract(text, r"^(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?|0(?=\d([ .-]\d\d){4}$))?\(?", 0)
     number = _rest(text, F.length(code) + 1)
     marked = F.concat(F.translate(F.left(number, F.lit(1)), "23456789", ALPHABETS[3]), _rest(number, 2))
     return F.concat(code, F.translate(permuted_text(marked, f"{key} phone"), ALPHABETS[3], "23456789"))
@@ -149,15 +169,36 @@ def _ip(text: Column, key: str) -> Column:
 
 
 def _date(text: Column, key: str) -> Column:
-    """Real dates within 73,000 days from the start of 1900 change places; others stay."""
-    ordered = F.when(text.rlike(r"^\d{4}"), text).otherwise(F.concat_ws("-", _rest(text, 7), F.substr(text, F.lit(4), F.lit(2)), F.left(text, F.lit(2))))
+    """Real dates within 73,000 days from the start of 1900 change places; others stay.
+
+    With slashes the day comes first, or the month if there is no such date.
+    The latter change places among themselves, so that none turns into a text
+    that stands for another date with the day first.
+    """
+    year, middle, left = _rest(text, 7), F.substr(text, F.lit(4), F.lit(2)), F.left(text, F.lit(2))
+    ordered = F.when(text.rlike(r"^\d{4}"), text).otherwise(F.concat_ws("-", year, middle, left))
     first = F.lit("1900-01-01").cast("date")
     layout = F.when(text.contains("/"), "dd/MM/yyyy").when(text.contains("."), "dd.MM.yyyy").otherwise("yyyy-MM-dd")
-    
+
+    def date_of(day: Column) -> Column:
+        return F.date_add(first, day.cast("int"))
+
+    def step(day: Column) -> Column:
+        return permuted_number(day, 250, 292, f"{key} date")
+
     def moved(day: Column) -> Column:
-        return F.call_function("date_format", F.date_add(first, permuted_number(day, 250, 292, f"{key} date").cast("int")), layout)
+        return F.call_function("date_format", date_of(step(day)), layout)
+
+    def month_first(day: Column) -> Column:
+        # Goes on until the day is above 12 again; 64 steps fail once in 10^25 dates.
+        found = F.aggregate(F.sequence(F.lit(1), F.lit(64)), step(day), lambda x, _: F.when(F.dayofmonth(date_of(x)) > 12, x).otherwise(step(x)))
+        return F.call_function("date_format", date_of(found), F.lit("MM/dd/yyyy"))
+
+    def within(day: Column) -> Column:
+        return day.between(0, 250 * 292 - 1)
 
-    return _given(F.date_diff(ordered.try_cast("date"), first), lambda day: F.when(day.between(0, 250 * 292 - 1), moved(day)).otherwise(text))
+    american = F.when(text.contains("/"), _given(F.date_diff(F.concat_ws("-", year, left, middle).try_cast("date"), first), lambda day: F.when(within(day), month_first(day)).otherwise(text)))
+    return _given(F.date_diff(ordered.try_cast("date"), first), lambda day: F.when(within(day), moved(day)).when(day.isNull(), F.coalesce(american, text)).otherwise(text))
 
 
 def _secret(text: Column, key: str) -> Column:
