@@ -182,6 +182,16 @@ def test_article_is_cut_out():
     assert [html.main_text(x) for x in (None, "", "<p>x", "<", "a < b", "<script>never", "<div " * 500)] == ["", "", "x", "<", "a < b", "", ""]
 
 
+def test_wrappers_stay():
+    text = "A paragraph of some length, with commas, that goes on for a while. " * 3
+    body = f'<h1>Title</h1><p>{text}</p><h2 id="search-and-indexing">Search and indexing</h2><p>{text}</p>'
+    whole = " ".join(f"Title {text} Search and indexing {text}".split())
+    side = '<div class="sidebar"><p>Read this, too</p></div>'
+    for wrapped in (f'<div class="layout has-sidebar">{body}{side}</div>', f'<div class="page sidebar-left"><div>{body}</div>{side}</div>', f'<form id="aspnetForm" action="/">{body}{side}</form>'):
+        assert html.main_text(f"<body><nav><a href=/>Home</a></nav>{wrapped}<footer>us</footer></body>") == whole
+    assert html.main_text(f"<body><form>{text}<br>{text}</form></body>") == " ".join((text * 2).split())
+
+
 def test_mix_keeps_shares_within_a_block(spark):
     import numpy as np
 

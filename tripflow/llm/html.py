@@ -4,7 +4,8 @@ Every block of text earns points for its length and its commas and passes them
 up: all to the element that holds it, half to the next, a third to the one
 above.  An element's points are discounted by the share of its text that is in
 links.  The best element is taken for the article; siblings that look like parts
-of it are kept with it.
+of it are kept with it.  Page furniture is left out
+first, unless it turns out to hold the text of the page.
 """
 
 from __future__ import annotations
@@ -29,6 +30,14 @@ FURNITURE_WORDS = frozenset(
     " recommended related search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 
+#: Of these, the ones that mark what readers say, which can be longer than the article.
+COMMENT_WORDS = frozenset("comment comments disqus".split())
+
+#: Names that begin so tell what an element has around or in it, not what it is.
+MODIFIERS = frozenset("has with no without".split())
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 #: Elements that never have content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -40,32 +49,48 @@ _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "
 _HOLDERS = frozenset("html body div article section main aside header footer nav ul ol dl table td th blockquote form figure".split())
 
 _TAG = re.compile(r"""<(?:!--(?s:.*?)(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)|[!?/][^>]*+(?:>|\Z))""")
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[a-z0-9]+")
 
 
 class _Element:
-    __slots__ = ("drop", "linked", "name", "parent", "points", "size")
+    __slots__ = ("doubt", "drop", "linked", "name", "parent", "points", "prose", "size", "text", "title", "topic")
 
     def __init__(self, name, parent, drop):
         self.name, self.parent, self.drop = name, parent, drop
         self.points, self.size, self.linked = 0.0, 0, 0
+        self.doubt, self.topic, self.title = 0.0, None, False
+        self.prose, self.text = 0, 0
 
 
-def _is_furniture(name: str, attributes: str, parent: _Element) -> bool:
+def _judge(element: _Element, attributes: str) -> None:
+    """Drop what is hidden, and doubt what looks like furniture: ``doubt`` is the share of the page's text that clears it."""
+    name = element.name
     if name in ("html", "body", "article", "main"):
-        return False
-    if name in FURNITURE and not (name == "header" and parent.name == "article"):
-        return True
+        return
+    if name in FURNITURE and not (name == "header" and element.parent.name == "article"):
+        element.doubt = 0.5
     if not attributes or "=" not in attributes and "hidden" not in attributes:
-        return False
-    words = {w for m in _NAMED.finditer(attributes) for w in _NAME_PARTS.findall((m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & FURNITURE_WORDS) or bool(_HIDDEN.search(attributes))
-
-
-def _read(page: str) -> list[tuple[_Element, str]]:
-    """The page's blocks in order: the element each stands in, and its text."""
+        return
+    element.drop = element.drop or bool(_HIDDEN.search(attributes))
+    for m in _NAMED.finditer(attributes):
+        kind, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
+        if kind == "id" and name in HEADINGS:  # made from the heading's words
+            continue
+        for parts in map(_NAME_PARTS.findall, value.split()):
+            words = FURNITURE_WORDS.intersection(parts)
+            if not words or parts[0] in MODIFIERS:
+                continue
+            if kind == "id" and not element.doubt and not FURNITURE_WORDS.issuperset(parts):
+                element.topic = parts
+            else:
+                element.topic = None
+            element.doubt = max(element.doubt, 0.9 if words & COMMENT_WORDS else 0.5)
+
+
+def _read(page: str) -> list[tuple[_Element, str, int]]:
+    """The page's blocks in order: the element each stands in, its text, and how much of it is in links."""
     root = _Element("", None, False)
     stack, blocks, pending, linked = [root], [], [], 0
 
@@ -75,16 +100,7 @@ def _read(page: str) -> list[tuple[_Element, str]]:
         if text:
             holder = next(x for x in reversed(stack) if x.name not in INLINE)
             if not holder.drop:
-                blocks.append((holder, text))
-                points, share, element = 1 + text.count(",") + text.count("，") + len(text) / 100, 1, holder
-                if element.name in ("p", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "li"):
-                    element.size, element.linked, element = element.size + len(text), element.linked + linked, element.parent
-                while element is not None:
-                    element.size += len(text)
-                    element.linked += min(linked, len(text))
-                    if share <= 3:
-                        element.points += points / share
-                    share, element = share + 1, element.parent
+                blocks.append((holder, text, linked))
         pending.clear()
         linked = 0
 
@@ -127,11 +143,52 @@ def _read(page: str) -> list[tuple[_Element, str]]:
         if name == "body":
             stack[:] = [x for x in stack if x.name != "head"]
         parent = stack[-1]
-        stack.append(_Element(name, parent, parent.drop or name == "head" or _is_furniture(name, attributes, parent)))
+        stack.append(_Element(name, parent, parent.drop or name == "head"))
+        _judge(stack[-1], attributes)
     close_block()
     return blocks
 
 
+def _without_furniture(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """Leave out the elements in doubt that don't hold most of the page's paragraph text."""
+    paragraphs = everything = 0
+    for holder, text, linked in blocks:
+        plain = max(0, len(text) - linked)
+        prose = plain if holder.name in ("p", "pre", "blockquote") else 0
+        paragraphs, everything = paragraphs + prose, everything + plain
+        element = holder
+        while element is not None:
+            if element.topic and not element.text and _NAME_PARTS.findall(text.lower())[: len(element.topic)] == element.topic:
+                element.doubt = 0.0  # an id made from the first words names a topic
+            element.prose, element.text, element = element.prose + prose, element.text + len(text), element.parent
+    # Some pages have no paragraphs but one form around everything.
+    plain_form = not paragraphs and everything
+
+    def stays(element: _Element | None) -> bool:
+        while element is not None:
+            if element.doubt and not element.prose > element.doubt * paragraphs and not (plain_form and element.name == "form" and element.text > everything / 2):
+                return False
+            element = element.parent
+        return True
+
+    return [block for block in blocks if stays(block[0])]
+
+
+def _score_blocks(blocks: list[tuple[_Element, str, int]]) -> None:
+    for holder, text, linked in blocks:
+        points, share, element = 1 + text.count(",") + text.count("，") + len(text) / 100, 1, holder
+        if element.name in ("p", "pre", "li") or element.name in HEADINGS:
+            element.size, element.linked, element.title = element.size + len(text), element.linked + linked, element.name == "h1"
+            element = element.parent
+        while element is not None:
+            element.size += len(text)
+            element.linked += min(linked, len(text))
+            element.title = element.title or holder.name == "h1"
+            if share <= 3:
+                element.points += points / share
+            share, element = share + 1, element.parent
+
+
 def main_text(page: str | None) -> str:
     """The article of an HTML page as plain text.
 
@@ -139,11 +196,12 @@ def main_text(page: str | None) -> str:
     space, and blocks are joined by one space in page order.  A page without
     text (or null) gives the empty string.
     """
-    blocks = _read(page) if page else []
+    blocks = _without_furniture(_read(page)) if page else []
     if not blocks:
         return ""
+    _score_blocks(blocks)
     elements = {}
-    for element, _ in blocks:
+    for element, _, _ in blocks:
         while element is not None and id(element) not in elements:
             elements[id(element)] = element
             element = element.parent
@@ -164,7 +222,7 @@ def main_text(page: str | None) -> str:
             element = element.parent
         return False
 
-    return " ".join(text for element, text in blocks if belongs(element))
+    return " ".join(text for element, text, _ in blocks if belongs(element))
 
 
 @F.arrow_udf(StringType())
