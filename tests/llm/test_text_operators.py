@@ -192,6 +192,15 @@ def test_wrappers_stay():
     assert html.main_text(f"<body><form>{text}<br>{text}</form></body>") == " ".join((text * 2).split())
 
 
+def test_short_sections_stay():
+    text = "A paragraph of some length, with commas, that goes on for a while. " * 3
+    long = f"<p>{text}</p>" * 8
+    parts = f'<div>Short start.</div><section>{long}</section><h2>More</h2><section id="related-work"><h3>Related work</h3><p>Few words.</p></section><div><p>The end.</p></div>'
+    whole = " ".join(f"Title Short start. {text * 8} More Related work Few words. The end.".split())
+    for outer in ("article", "main", "div"):
+        assert html.main_text(f"<body><{outer}><h1>Title</h1>{parts}</{outer}><ul><li><a href=/x>Elsewhere</a></ul></body>") == whole
+
+
 def test_mix_keeps_shares_within_a_block(spark):
     import numpy as np
 

@@ -3,8 +3,8 @@
 Every block of text earns points for its length and its commas and passes them
 up: all to the element that holds it, half to the next, a third to the one
 above.  An element's points are discounted by the share of its text that is in
-links.  The best element is taken for the article; siblings that look like parts
-of it are kept with it.  Page furniture is left out
+links.  The best element shows where the article is; all that stands with it in
+the same container is kept, but for lists of links.  Page furniture is left out
 first, unless it turns out to hold the text of the page.
 """
 
@@ -189,6 +189,20 @@ def _score_blocks(blocks: list[tuple[_Element, str, int]]) -> None:
             share, element = share + 1, element.parent
 
 
+def _container(best: _Element) -> _Element:
+    """What holds the whole article: an article element, or else the nearest that has the title or is the main part."""
+    up = [best]
+    while up[-1].parent is not None:
+        up.append(up[-1].parent)
+    articles = [x for x in up if x.name == "article"]
+    if articles:
+        return articles[-1]
+    titled = next((x for x in up if x.title or x.name == "main"), None)
+    if titled is None or titled is best and best.name == "section":
+        return next((x for x in up[1:] if x.size > best.size), best)
+    return titled
+
+
 def main_text(page: str | None) -> str:
     """The article of an HTML page as plain text.
 
@@ -210,16 +224,23 @@ def main_text(page: str | None) -> str:
         return x.points * (1 - x.linked / x.size) * (1.5 if x.name in ("article", "main") else 1) if x.size else 0.0
 
     best = max(elements.values(), key=score)
-    around, least = best.parent, 0.2 * score(best)
+    whole, path = _container(best), {id(best)}
+    around, least, element = whole.parent, 0.2 * score(best), best
+    while element is not whole:
+        element = element.parent
+        path.add(id(element))
+    if whole.name == "article":
+        path, best = {id(whole)}, whole
 
     def belongs(element: _Element) -> bool:
+        below = None
         while element is not None:
-            if element is best:
-                return True
+            if id(element) in path:
+                return element is best or below is None or below.linked <= 0.25 * below.size
             if element.parent is around and around is not None:
                 plain = element.linked <= 0.25 * element.size
-                return plain and (score(element) >= least or element.name in ("p", "h1") and best.name not in ("article", "main", "body"))
-            element = element.parent
+                return plain and (score(element) >= least or element.name in ("p", "h1") and whole.name not in ("article", "main", "body"))
+            below, element = element, element.parent
         return False
 
     return " ".join(text for element, text, _ in blocks if belongs(element))
