@@ -40,8 +40,8 @@ def edited(text, pick, edits):
 def test_wordwise_ids_equal_the_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    texts = [*ODD_TEXTS, "<|endoftext|> x", "a \x1f b", "   a", *prose(20)]
+    # Made up: texts that spell out the token for the end of a text.
+    texts = [*ODD_TEXTS, "<|endoftext|> x", "a <|endoftext|>  b<|endoftext|><|endoftext|>", "<|endoftext|>", "<|endoftext", "a \x1f b", "   a", *prose(20)]
     ids, ends = WordwiseTokenizer(folder).encode(pa.array(texts, pa.string()))
     for i, text in enumerate(texts):
         assert ids[ends[i] : ends[i + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids

@@ -3,16 +3,20 @@
 In the vocabulary's split pattern a run of ASCII white space always opens a new
 part, so a text may be cut before each such run and its parts encoded apart.
 Most parts (a space and a word) repeat within a batch.  They are found by hash,
-encoded once and copied into place.
+encoded once and copied into place.  Texts that spell out one of the vocabulary's
+added tokens are cut there first, and the token gets its own id.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from tripflow.llm.words import UNSPACED, hash_pieces, row_slices, utf8
@@ -41,10 +45,14 @@ def _ranges(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class WordwiseTokenizer:
-    """Byte-level BPE with the 50k vocabulary whose ranks are in ``folder``."""
+    """Byte-level BPE with the 50k vocabulary whose ranks and added tokens are in ``folder``."""
 
-    def __init__(self, folder: str, name: str = "byte_bpe_50k.tiktoken"):
-        with open(os.path.join(folder, name), "rb") as lines:
+    def __init__(self, folder: str, name: str = "byte_bpe_50k"):
+        with open(os.path.join(folder, f"{name}.json"), encoding="utf-8") as description:
+            self.added = {x["content"]: x["id"] for x in json.load(description)["added_tokens"]}
+        # Without added tokens this matches nowhere.
+        self.cuts = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"[^\s\S]"
+        with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
@@ -53,6 +61,29 @@ class WordwiseTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids begin (one more entry for the end)."""
+        cut = pc.fill_null(pc.match_substring_regex(texts, self.cuts), False).to_numpy(zero_copy_only=False)
+        if not cut.any():
+            return self._encode_all(texts)
+        ids, ends = self._encode_all(pc.if_else(pa.array(cut), "", texts))
+        # Every other part is an added token.
+        parts = [re.split(f"({self.cuts})", text) for text in texts.filter(pa.array(cut)).to_pylist()]
+        own, own_ends = self._encode_all(pa.array([x for text in parts for x in text[::2]], texts.type))
+        out, done, at = [], 0, 0
+        counts = np.diff(ends)
+        for i, text in zip(np.flatnonzero(cut).tolist(), parts, strict=True):
+            out.append(ids[done : ends[i]])
+            done, size = ends[i], 0
+            for k, part in enumerate(text):
+                if k % 2:
+                    out.append(np.array([self.added[part]], dtype=np.uint32))
+                else:
+                    out.append(own[own_ends[at] : own_ends[at + 1]])
+                    at += 1
+                size += len(out[-1])
+            counts[i] = size
+        return np.concatenate([*out, ids[done:]]), np.append(0, np.cumsum(counts))
+
+    def _encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [], []
         for first, stop in row_slices(texts, 16 << 20):
             part, length = self._encode(texts[first:stop])
