@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripflow.llm.neighbours import nearest_neighbours
+from tripflow.llm.neighbours import fit_lists, nearest_neighbours
 from tripflow.llm.vector_dedup import link_vectors
 
 
@@ -31,6 +31,24 @@ def test_neighbours_are_nearly_all_found(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_few_vectors_are_all_neighbours(spark):
+    points, _ = vectors(spark, 11)
+    points[6:] += 100  # two lists far apart
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    rows = nearest_neighbours(table, F.lit(True), k=10).collect()
+    assert {(r.query_id, r.vec_id) for r in rows} == {(i, j) for i in range(11) for j in range(11) if i != j}
+
+
+def test_copies_do_not_use_up_probes():
+    points = np.random.default_rng(4).normal(size=(400, 8))
+    points[:300] = points[0]
+    index = fit_lists(points, 40)
+    assert len(np.unique(index.centres, axis=0)) == len(index.centres)
+    sizes = np.bincount(index.nearest_lists(points, 1)[:, 0], minlength=len(index.centres))
+    sizes[index.nearest_lists(points[:1], 2)[0, 1]] = 0
+    assert all(len(lists) == 3 and (sizes[lists] > 0).all() for lists in index.lists_to_probe(points[:1], sizes, 3, 1))
+
+
 def test_links_equal_brute_force(spark):
     points, table = vectors(spark)
     units = points / np.linalg.norm(points, axis=1, keepdims=True)

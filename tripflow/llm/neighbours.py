@@ -34,9 +34,16 @@ class ListIndex:
         closeness = vectors @ self.centres.T - 0.5 * (self.centres**2).sum(1)
         return np.argsort(-closeness, axis=1, kind="stable")[:, :count]
 
+    def lists_to_probe(self, vectors: np.ndarray, sizes: np.ndarray, count: int, enough: int) -> list[np.ndarray]:
+        """The nearest ``count`` lists that hold vectors, and more until ``enough`` vectors or all are covered."""
+        near = self.nearest_lists(vectors, len(sizes))
+        held = sizes[near]
+        wanted = (np.cumsum(held > 0, axis=1) - (held > 0) < count) | (np.cumsum(held, axis=1) - held < enough)
+        return [lists[keep] for lists, keep in zip(near, wanted & (held > 0), strict=True)]
+
 
 def fit_lists(sample: np.ndarray, lists: int, rounds: int = 10, seed: int = 7) -> ListIndex:
-    """k-means centres (at most one for four sample vectors) and a random rotation."""
+    """Different k-means centres (at most one for four sample vectors) and a random rotation."""
     random = np.random.default_rng(seed)
     centres = sample[random.choice(len(sample), max(1, min(lists, len(sample) // 4)), replace=False)]
     for _ in range(rounds):
@@ -44,6 +51,7 @@ def fit_lists(sample: np.ndarray, lists: int, rounds: int = 10, seed: int = 7) -
         sums, sizes = np.zeros_like(centres), np.bincount(home, minlength=len(centres))
         np.add.at(sums, home, sample)
         centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
+    centres = np.unique(centres, axis=0)
     return ListIndex(centres, np.linalg.qr(random.normal(size=(sample.shape[1],) * 2))[0])
 
 
@@ -117,7 +125,8 @@ def nearest_neighbours(table: DataFrame, asks: Column, k: int = 10, lists: int =
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance in
     double precision; ties go to the smaller id.  ``probed`` is the share of
-    lists that a query looks into.  The index is fitted on at most ``sample``
+    lists that a query looks into; it goes on until it has met ``k`` others, if
+    there are as many.  The index is fitted on at most ``sample``
     vectors and holds them all.  Vectors that can't be compared (see
     ``usable_vectors``) neither ask nor answer; a table without any gives no rows.
     """
@@ -127,25 +136,26 @@ def nearest_neighbours(table: DataFrame, asks: Column, k: int = 10, lists: int =
         return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     index = fit_lists(fitted_on, lists)
 
-    def deal(count: int):
+    def deal(choose):
         def lists_of(batches):
             for batch in batches:
-                near = index.nearest_lists(matrix(batch.column("embedding")).astype(np.float64), count)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))], [*batch.schema.names, "lists"])
+                near = choose(matrix(batch.column("embedding")).astype(np.float64))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([x.tolist() for x in near], pa.list_(pa.int32()))], [*batch.schema.names, "lists"])
 
         return lists_of
 
     schema = "vec_id long, embedding array<float>, lists array<int>"
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"))
-    stored_in = typed.mapInArrow(deal(1), schema).select("vec_id", "embedding", F.col("lists")[0].alias("list"))
+    stored_in = typed.mapInArrow(deal(lambda points: index.nearest_lists(points, 1)), schema).select("vec_id", "embedding", F.col("lists")[0].alias("list"))
     # One row for each list: bounded by their number.
     sizes = {r["list"]: r["count"] for r in stored_in.groupBy("list").count().collect()}
     cells = F.create_map(*(F.lit(x) for pair in sizes.items() for x in (pair[0], -(-pair[1] // CELL_ROWS))))
     answers = stored_in.select("vec_id", "embedding", "list", F.pmod(F.xxhash64("vec_id"), cells[F.col("list")]).cast("int").alias("cell"), F.lit(0).alias("asks"))
     count = max(1, round(probed * len(index.centres)))
+    held = np.array([sizes.get(i, 0) for i in range(len(index.centres))])
     questions = (
         typed.where(asks)
-        .mapInArrow(deal(count), schema)
+        .mapInArrow(deal(lambda points: index.lists_to_probe(points, held, count, k + 1)), schema)
         .select("vec_id", "embedding", F.explode("lists").alias("list"))
         .where(cells[F.col("list")].isNotNull())
         .select("vec_id", "embedding", "list", F.explode(F.sequence(F.lit(0), cells[F.col("list")] - 1)).alias("cell"), F.lit(1).alias("asks"))
