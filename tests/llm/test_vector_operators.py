@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.neighbours import fit_lists, nearest_neighbours
 from tripflow.llm.vector_dedup import link_vectors
+from tripflow.llm.whitening import fixed_point, whiten
 
 
 def vectors(spark, count=400, width=16):
@@ -63,3 +64,42 @@ def test_links_equal_brute_force(spark):
     assert [got[i].component_id for i in range(400)] == root.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(1000, 1007))
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def whole_numbers(spark, points):
+    """Vectors with columns whose names clash with those the operator uses inside."""
+    return spark.createDataFrame([(i, None if p is None else [int(x) for x in p], 7, "kept") for i, p in enumerate(points)], "vec_id long, x array<long>, n long, cell string")
+
+
+def test_whitening_equals_the_covariance(spark):
+    random = np.random.default_rng(8)
+    points = (random.normal(size=(300, 6)) * [400, 300, 50, 9, 3, 1] + 1e6).round().astype(np.int64)
+    points = np.column_stack([points, points[:, 0] + 5, np.full(300, 12)])  # one column depends on another, one never changes
+    table = whole_numbers(spark, [*points, None, [], [1, 2], points[7], points[7]])
+    rows = whiten(table, 16).collect()
+    different = np.unique(points, axis=0)
+    centred = different - different.mean(0)
+    values, directions = np.linalg.eigh(centred.T @ centred / len(different))
+    values, directions = values[::-1][:6], directions[:, ::-1][:, :6]
+    assert len(rows) == 302 * 6 and {r.n for r in rows} == {len(different)} and max(r.identity_error for r in rows) < 1e-9
+    got = np.zeros((305, 6))
+    for r in rows:
+        got[r.vec_id, r.component - 1] = r.whitened
+        assert abs(r.explained / (values[r.component - 1] / values.sum()) - 1) < 1e-6
+    want = (points - different.mean(0)) @ directions / np.sqrt(values)
+    signs = np.sign((want * got[:300]).sum(0))
+    assert np.abs(want - got[:300] * signs).max() < 1e-6 and np.array_equal(got[303], got[7])
+    exact = {r.vec_id: r.deviation for r in rows}
+    sums, n = different.sum(0).tolist(), len(different)
+    assert exact[7] == exact[304] == sum((n * x - s) ** 2 for x, s in zip(points[7].tolist(), sums, strict=True))
+
+
+def test_whitening_without_spread(spark):
+    for points in ([], [None], [[3, 4]], [[3, 4], [3, 4]]):
+        assert whiten(whole_numbers(spark, points)).count() == 0
+
+
+def test_fixed_point_leaves_out_what_it_cannot_hold(spark):
+    odd = [[1.5, -0.3], None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [1e30, 1.0], []]
+    table = spark.createDataFrame([(x,) for x in odd], "v array<float>").select(fixed_point("v", 64, 10).alias("x"))
+    assert [r.x for r in table.collect()] == [[106, -10], None, None, None, None, None, []]

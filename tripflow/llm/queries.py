@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import html, mixing, neighbours, packing, pseudonyms, quality, repeats, set_join, toxicity, vector_dedup
+from tripflow.llm import alignment, html, mixing, neighbours, packing, pseudonyms, quality, repeats, set_join, token_files, toxicity, vector_dedup, whitening
+from tripflow.session import scratch_path
 from tripflow.sources.files import read_table
 
 #: Key for runs without one of their own; set PSEUDONYM_KEY where pseudonyms must not be traceable.
@@ -84,3 +85,21 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The place of every document in a mix of all sources, larger ones held back by the root of their size."""
     docs = read_table(spark, tables, "documents").select("doc_id", "source", F.octet_length("text").alias("n_bytes"))
     return mixing.mix_sources(docs, F.col("n_bytes")).select("doc_id", "source", "n_bytes", "mix.place", "mix.within")
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The sixteen leading whitened components of every vector, in steps of 1/64."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("x"))
+    return whitening.whiten(vectors, 16)
+
+
+def token_files_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The token ids of all documents, written to files and read back."""
+    folder = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), folder, end_id=1)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document."""
+    return alignment.align_tokens(read_table(spark, tables, "documents"), os.environ["TOKENIZER_DIR"])
