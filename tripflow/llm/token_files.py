@@ -14,6 +14,7 @@ beside the files, which Spark commits, names those that count.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator, Sequence
@@ -30,7 +31,7 @@ from tokenizers import Tokenizer
 
 from tripflow.llm.running import with_total_before
 from tripflow.llm.scratch import stored
-from tripflow.llm.words import find_words, row_slices, utf8
+from tripflow.llm.words import LOWER, UNSPACED, hash_pieces, row_slices, utf8
 
 _SKIPPED, _SEEK_TABLE, _SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
@@ -40,35 +41,94 @@ _HAS_CHECKSUMS = 0x80
 NO_ID = -(2**63)
 
 
+#: Parts that are encoded as one text, and what stands between them.
+_TOGETHER, _BETWEEN = 64, "\x01"
+
+#: Bytes of text that a task encodes at once.
+_STEP_BYTES = 4 << 20
+
+
+def word_parts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts may be cut without changing their tokens.
+
+    Before white space, and between a Latin letter and an ASCII character that
+    isn't one, because no token of the vocabulary goes on there.
+    """
+    spaced, upper = ~UNSPACED[data], data & 0xDF
+    letter = (upper >= 65) & (upper <= 90) & (data < 128)
+    cuts = spaced.copy()
+    cuts[1:] &= ~spaced[:-1]
+    ends = letter.copy()
+    ends[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # accented letters, but not the signs among them
+    cuts[1:] |= ends[:-1] & ~letter[1:] & (data[1:] < 128)
+    cuts[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return np.flatnonzero(cuts)
+
+
 class WordTokenizer:
-    """A tokenizer whose words don't depend on each other, encoding each different word of a batch once.
+    """A tokenizer that ignores case and white space, encoding each different part of words once.
 
-    For vocabularies that drop white space and never join what it parts.
+    It remembers up to ``most`` parts by their hashes, and begins anew beyond that.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, most: int = 1 << 20):
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join(map(re.escape, [*added, _BETWEEN]))
+        (self.between,) = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.begins, self.sizes, self.table = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+        sizes, tables = [], []
+        for at in range(0, len(parts), _TOGETHER):
+            text = f" {_BETWEEN} ".join([*parts[at : at + _TOGETHER], ""])
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            sizes.append(np.diff(np.flatnonzero(ids == self.between), prepend=-1) - 1)
+            tables.append(ids[ids != self.between])
+        sizes = np.concatenate([np.zeros(0, np.int64), *sizes])
+        begins = len(self.table) + np.cumsum(sizes) - sizes
+        self.table = np.concatenate([self.table, *tables])
+        order = np.argsort(np.concatenate([self.known, hashes]), kind="stable")
+        self.known, self.begins, self.sizes = (np.concatenate(x)[order] for x in ((self.known, hashes), (self.begins, begins), (self.sizes, sizes)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has; a null text counts as empty."""
-        words = find_words(texts, lower=False)
-        data, _ = utf8(texts)
-        _, first, kind = np.unique(words.hash, return_index=True, return_inverse=True)
-        spelled = [data[s : s + n].tobytes().decode() for s, n in zip(words.start[first].tolist(), words.length[first].tolist(), strict=True)]
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)] if spelled else []
-        sizes = np.array([len(x) for x in ids], dtype=np.int64)
-        table = np.array([i for x in ids for i in x], dtype=np.uint32)
-        counts, begins = sizes[kind], (np.cumsum(sizes) - sizes)[kind]
+        whole = pc.fill_null(pc.match_substring_regex(texts, self.whole), False)
+        ids, counts = self._encode_parts(pc.if_else(whole, "", texts))
+        rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        if not len(rows):
+            return ids, counts
+        pieces = np.split(ids, np.cumsum(counts)[:-1])
+        for i in rows.tolist():  # texts that spell out a token of their own
+            pieces[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+            counts[i] = len(pieces[i])
+        return np.concatenate(pieces), counts
+
+    def _encode_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = utf8(texts)
+        start = word_parts(data, offsets)
+        end = np.append(start[1:], len(data))[: len(start)]
+        hashes, first, kind = np.unique(hash_pieces(LOWER[data], start, end), return_index=True, return_inverse=True)
+        if len(self.known) > self.most:
+            self._forget()
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        self._learn(hashes[new], [data[s:e].tobytes().decode() for s, e in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
+        place = np.searchsorted(self.known, hashes)[kind]
+        counts, begins = self.sizes[place], self.begins[place]
         done = np.cumsum(counts)
-        all_ids = table[np.arange(done[-1] if len(done) else 0) + np.repeat(begins - (done - counts), counts)]
-        return all_ids, np.bincount(words.text, counts, minlength=len(texts)).astype(np.int64)
+        ids = self.table[np.arange(done[-1] if len(done) else 0) + np.repeat(begins - (done - counts), counts)]
+        text = np.searchsorted(offsets, start, side="right") - 1
+        return ids, np.bincount(text, counts, minlength=len(texts)).astype(np.int64)
 
 
 def _frames(tokenizer_path: str, end_id: int):
     def encode(batches):
         tokenizer, pack = WordTokenizer(tokenizer_path), zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            for first, stop in row_slices(batch.column("text")):
+            for first, stop in row_slices(batch.column("text"), _STEP_BYTES):
                 ids, counts = tokenizer.encode(batch.column("text")[first:stop])
                 parts = np.split(ids, np.cumsum(counts)[:-1])
                 raw = [np.append(x, np.uint32(end_id)).astype("<u4").tobytes() for x in parts]

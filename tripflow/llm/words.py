@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 STEP_BYTES = 1 << 20
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: A-Z as a-z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 #: Words as runs of anything but ASCII white space.
 UNSPACED = np.ones(256, dtype=bool)
@@ -128,7 +129,7 @@ def find_words(column: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray = UNSP
     """
     data, offsets = utf8(column)
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     inside = word_bytes[data]
     parts, at = [], 0
     while at < len(data):
