@@ -173,7 +173,7 @@ def _texts(column: pa.Array):
     """Row numbers and texts of those that are not empty, a few megabytes at a time."""
     rows = np.flatnonzero(pc.fill_null(pc.greater(pc.binary_length(column), 0), False).to_numpy(zero_copy_only=False))
     texts = column.take(pa.array(rows))
-    for first, stop in row_slices(texts, 16 << 20):
+    for first, stop in row_slices(texts, 4 << 20):
         yield rows[first:stop], texts[first:stop]
 
 
@@ -217,7 +217,7 @@ def _linked(folder: str):
 _COUNTED = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
-def _looked_up(folder: str, known: PairCounts | None, best: np.ndarray, first: bool):
+def _looked_up(folder: str, known: PairCounts | None, best: np.ndarray, first: bool, last: bool):
     """Align texts again and add the counts of the links that ``known`` holds."""
 
     def look_up(batches):
@@ -246,9 +246,8 @@ def _looked_up(folder: str, known: PairCounts | None, best: np.ndarray, first: b
                     own = np.zeros(len(rows), np.int64)
                     np.add.at(own, parts.text, value[parts.kind])
                     total[rows] += np.where(sound, own, 0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), *map(pa.array, totals), pa.array(digests, pa.string())], ["doc_id", "text", *_COUNTED, "groups_sha256"]
-            )
+            kept = ["doc_id"] if last else ["doc_id", "text"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *map(pa.array, totals), pa.array(digests, pa.string())], [*kept, *_COUNTED, "groups_sha256"])
 
     return look_up
 
@@ -273,9 +272,10 @@ def align_tokens(docs: DataFrame, folder: str, most_pairs: int = 1 << 22) -> Dat
     for part in table.parts():
         np.maximum.at(best, part.pairs // _FACTOR, part.counts)
     best = best[: np.flatnonzero(best).max(initial=-1) + 2]
-    schema = "doc_id long, text string, " + ", ".join(f"{c} long" for c in _COUNTED) + ", groups_sha256 string"
-    rows = texts
+    results, rows = ", ".join(f"{c} long" for c in _COUNTED) + ", groups_sha256 string", texts
+    shares = max(1, len(table.tables))
     for i, part in enumerate(table.parts() if table.tables else [None]):
-        rows = rows if not i else stored(rows, "aligned")
-        rows = rows.mapInArrow(_looked_up(folder, part, best, first=not i), schema)
-    return rows.drop("text")
+        last = i == shares - 1
+        rows = stored(rows, "aligned") if i else rows
+        rows = rows.mapInArrow(_looked_up(folder, part, best, not i, last), ("doc_id long, " if last else "doc_id long, text string, ") + results)
+    return rows
