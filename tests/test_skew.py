@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.relational import left_join_skew_safe, left_lookup_few
 from tripflow.plans import trips
+from tripflow.session import stored
 
 HOT = "100000000001"
 
@@ -85,3 +86,27 @@ def test_top_k_per_group_matches_pandas_on_a_hot_group(spark):
     assert got == want
     plan = top_k_per_group(df, ["g"], 3, [F.col("v").desc()])._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_joins_with_a_hot_key_are_split(spark):
+    """One trip id holds three quarters of the rows of either side; no join of it may stay in one task."""
+    def rows(hot):
+        ids = F.when(F.col("id") < hot, HOT).otherwise(F.format_string("%012d", F.col("id") % 4000))
+        return stored(spark.range(hot + 4000).select(ids.alias("trip_id"), F.md5(F.col("id").cast("string")).alias("vendor_id")).repartition(8), "rows")
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        trip_rows = rows(12_000).select("trip_id", F.lit("2015-03-20 10:00:00").alias("start_date"), F.col("vendor_id").alias("note"))
+        for result, count in ((trips.trips_with_vendors(trip_rows, rows(3)), 40_000), (trips.vendors_of_recent_trips(trip_rows, rows(12_000)), 16_000)):
+            assert len(result.collect()) == count
+            plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+            joins = [line for line in plan.splitlines() if "Join" in line]
+            assert joins and all("skew=true" in line for line in joins), plan
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

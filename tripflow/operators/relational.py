@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.session import shared_dir
+from tripflow.session import shared_dir, stored
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``.
@@ -59,24 +59,33 @@ def left_lookup_few(small: DataFrame, large: DataFrame, key: str) -> DataFrame:
     """
     shared_dir(small.sparkSession)
     fixed = small.checkpoint()
-    matches = large.join(fixed.select(key).distinct(), key, "left_semi")
+    matches = large.join(distinct_keys(fixed, key), key, "left_semi")
     return left_join_skew_safe(fixed, matches, key)
 
 
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Every key of ``rows`` once, kept in the shared folder.
+
+    Rows are combined map-side, so a hot key is one row.  The keys are written
+    first because a join with an aggregation on one side can't be split where the
+    other side has a hot key.
+    """
+    return stored(rows.select(key).where(F.col(key).isNotNull()).distinct(), "keys")
+
+
 def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left`` LEFT OUTER JOIN ``right`` on ``key``, robust to a hot key on either side.
 
     Adaptive execution can split a skewed partition of an inner join on
     either side, but of a left outer join only on the left.  The join is
     therefore written as the inner join plus the left rows whose key has no
-    match (an anti join against the right side's distinct keys, which are
-    combined map-side, so a hot right key shrinks to one row) plus the left
-    rows with a null key.  The inner and anti joins hash the same non-null
-    left rows, so Spark shuffles ``left`` once and reuses it.
+    match (an anti join against the right side's :func:`distinct_keys`) plus
+    the left rows with a null key.  The inner and anti joins hash the same
+    non-null left rows, so Spark shuffles ``left`` once and reuses it.
     """
     keyed = left.filter(F.col(key).isNotNull())
     matched = keyed.join(right, key, "inner")
-    unmatched = keyed.join(right.select(key).distinct(), key, "left_anti").unionByName(
+    unmatched = keyed.join(distinct_keys(right, key), key, "left_anti").unionByName(
         left.filter(F.col(key).isNull())
     )
     fill = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns if c != key]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import text
 from tripflow.operators.udf import apply_scalar_function, map_rows
-from tripflow.plans import demand, forecast, jobs, people, trips, user_functions
+from tripflow.plans import demand, forecast, jobs, people, sharing, trips, user_functions
 from tripflow.session import scratch_path
 from tripflow.sinks.files import write_partitioned
 from tripflow.sources.files import read_generic, read_table, sql_on_file
@@ -114,6 +114,16 @@ def trip_duration_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.predict_durations(raw, forecast.learn_durations(spark, raw, scratch_path(spark, "durations")))
 
 
+def shareable_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trips of each start hour could have shared a taxi."""
+    return sharing.shareable_trips(_trips(spark, folder))
+
+
+def pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty zones around centres that all pickups divide into."""
+    return sharing.pickup_zones(_trips(spark, folder), 20)
+
+
 def trips_per_day_and_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Trip rows and mean minutes per start date and hour."""
     return trips.trips_per_day_and_hour(_trips(spark, folder))

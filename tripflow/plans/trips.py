@@ -37,6 +37,7 @@ from tripflow.functions.temporal import (
 )
 from tripflow.operators.relational import (
     count_with_distinct,
+    distinct_keys,
     left_join_skew_safe,
     left_lookup_few,
     mean_by,
@@ -322,10 +323,10 @@ def trips_with_vendors(raw: DataFrame, vendors: DataFrame) -> DataFrame:
 def vendors_of_recent_trips(raw: DataFrame, vendors: DataFrame, after: str | _dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Vendor rows whose trip started after ``after``, each kept as often as it occurs.
 
-    The recent trip ids are de-duplicated (combining map-side) before the
-    semi-join, and the semi-join never multiplies vendor rows.
+    The recent trip ids are de-duplicated and stored before the semi-join, which
+    never multiplies vendor rows and can be split where a trip has very many.
     """
-    keys = after_cutoff(raw.select("trip_id", "start_date"), after).select("trip_id").distinct()
+    keys = distinct_keys(after_cutoff(raw.select("trip_id", "start_date"), after), "trip_id")
     return vendors.select("trip_id", "vendor_id").join(keys, "trip_id", "left_semi")
 
 

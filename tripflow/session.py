@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around.  Adaptive execution coalesces the
 # tiny shuffles of the report queries, turns small join sides into broadcasts
@@ -49,3 +49,17 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under :func:`shared_dir` for one job's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` once to the shared folder and read it back.
+
+    Later steps start from these files, so what they need survives lost executors
+    and is not computed again.  A join whose sides are read from files is also one
+    that adaptive execution can split where a key is hot; with an aggregation on
+    one side it can't.  The files stay until the folder is cleaned, because
+    results read from them are evaluated lazily.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
