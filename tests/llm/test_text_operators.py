@@ -3,7 +3,9 @@
 import os
 import random
 import re
+import time
 import zlib
+from datetime import datetime
 
 import pyarrow as pa
 import pytest
@@ -174,6 +176,75 @@ def test_pseudonyms_of_printed_forms(spark):
     assert hidden.distinct().count() == days.count() == hidden.where("substr(x, 4, 2) > 12").count()
 
 
+def test_one_value_has_one_pseudonym_in_every_printed_form(spark):
+    # All values are made up.
+    forms = [
+        (r"[^0-9]", ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]),
+        (r"^\+1|[^0-9]", ["+1 (337) 555-3479", "+13375553479", "337-555-3479", "(337) 555-3479", "+1.337.555.3479"]),
+        (r"^\+33|^0|[^0-9]", ["+33 1 23 45 67 89", "01 23 45 67 89", "+33123456789"]),
+    ]
+    dates = [("1980-12-25", "%Y-%m-%d"), ("25/12/1980", "%d/%m/%Y"), ("12/25/1980", "%m/%d/%Y"), ("25.12.1980", "%d.%m.%Y")], [("1.5.1980", "%d.%m.%Y"), ("01.05.1980", "%d.%m.%Y"), ("1/5/1980", "%d/%m/%Y"), ("1980-05-01", "%Y-%m-%d")]
+    texts = [x for _, values in forms for x in values] + [x for values in dates for x, _ in values]
+    got = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    assert not set(got) & set(texts) and all(re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) or "." in a or "/" in a for a, b in zip(texts, got, strict=True))
+    hidden = dict(zip(texts, got, strict=True))
+    for between, values in forms:
+        assert len({re.sub(between, "", hidden[x]) for x in values}) == 1
+    for values in dates:
+        assert len({datetime.strptime(hidden[x], layout) for x, layout in values}) == 1
+
+
+def test_long_secrets_leave_nothing_in_clear_text(spark):
+    # All secrets are made up.
+    pick = random.Random(9)
+    letters = "".join(pick.choice("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789") for _ in range(10_000))
+    values = [letters, letters[:300], f"eyJ{letters[:30]}.{letters[40:90]}.{letters[100:400]}", "hunter2!x9", "correcthorse"]
+    texts = [f"token={values[0]}", f"api_key: '{values[1]}' it is", f"sent {values[2]} along", f"password: {values[3]}", f"Password={values[4]}", f"{letters[:5000]}@example.com", "a" * 400 + "@example.com"]
+    clean = ["version 1.2.3.4", "my secret: tomorrow we sail", "the token economy", "password is good", "- " * 200_000, "-" * 300_000]
+    got = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts + clean), "key").orderBy("doc_id").collect()]
+    assert got[len(texts) :] == clean
+    for before, after in zip(texts, got, strict=False):
+        value = max(re.split(r"[\s'=]|@.*", before), key=len)
+        assert len(after) == len(before) and not any(value[i : i + 8] in after for i in range(3, max(4, len(value) - 7), 4)), after[:100]
+    assert got[5].endswith("@example.com") and got[2].startswith("sent eyJ")
+
+
+def test_keys_are_not_known_beforehand(monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    with pytest.warns(UserWarning, match="PSEUDONYM_KEY"):
+        assert pseudonyms.secret_key() != pseudonyms.secret_key()
+    monkeypatch.setenv("PSEUDONYM_KEY", "own")
+    assert pseudonyms.secret_key() == "own"
+
+
+def test_repeated_rows_and_empty_tables_of_texts(spark):
+    docs = documents(spark, ["call 337-555-3479"] * 2 + [None])
+    assert len({r.text for r in pseudonyms.pseudonymise(docs.union(docs), "key").collect()}) == 2
+    assert pseudonyms.pseudonymise(documents(spark, []), "key").count() == 0
+    pages = docs.union(docs).select(html.article_text("text").alias("text"))
+    assert [r.text for r in pages.collect()] == ["call 337-555-3479", "call 337-555-3479", ""] * 2 and pages.limit(0).count() == 0
+
+
+def test_long_comments_and_notices_go():
+    text = "A paragraph of some length, with commas, that goes on for a while. "
+    more = f"<p>{text * 2}</p>" * 9
+    for aside in (f'<div id="comments"><article class="comment">{more}</article></div>', f'<section class="comment-list">{more}</section>', f'<div class="cookie-notice">{more}</div>', f'<div role="dialog" class="modal consent">{more}</div>'):
+        for page in (f"<article><h1>Title</h1><p>{text}</p></article>{aside}", f"{aside}<main><h1>Title</h1><p>{text}</p></main>", f"<article><h1>Title</h1><p>{text}</p>{aside}</article>"):
+            assert html.main_text(f"<body>{page}</body>") == f"Title {text}".strip()
+    figure = '<figure><img src="x"><figcaption>What it shows</figcaption></figure>'
+    assert html.main_text(f"<body><article><h1>Title</h1>{figure}<p>{text}</p></article></body>") == f"Title What it shows {text}".strip()
+
+
+def test_time_grows_with_the_page_alone():
+    for part in ("<div>text, here ", "<b>x <i>", "<b>x <p>y</p>", "<li><a href=x>y", "</b></i>x<p>"):
+        times = []
+        for count in (2000, 16_000):
+            begin = time.process_time()
+            html.main_text(part * count)
+            times.append(time.process_time() - begin)
+        assert times[1] < 30 * times[0] + 0.1  # eight times the page; a square would be 64
+
+
 def test_article_is_cut_out():
     page = """<html><head><title>T</title><style>p{x:"</p>"}</style></head><body><nav><a href=/a>Home</a></nav><div class="ad">Buy, now</div>
       <div id=content><h1>Head &amp; line</h1><p>First, long   paragraph<br>of text, with commas, and more.<p>Second <b>bo</b>ld one, also long enough.
@@ -215,7 +286,7 @@ def test_mix_keeps_shares_within_a_block(spark):
         for i in {0, 1, len(share) - 1}:
             assert np.abs(np.cumsum(order[:20_000] == i) - np.arange(1, 20_001) * share[i]).max() < 1
     docs = documents(spark, ODD_TEXTS + prose(50))
-    mixed = mixing.mix_sources(docs, F.octet_length("text"), block=500)
+    mixed = mixing.mix_sources(docs, F.octet_length("text"), blocks=500)
     assert mixed.columns == [*docs.columns, "mix"]
     assert sorted(r.doc_id for r in mixed.collect()) == list(range(60))
     assert mixing.mix_sources(docs.limit(0), F.octet_length("text")).count() == 0

@@ -55,16 +55,17 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its larger,
     then its smaller neighbours over to the smallest node it knows.  The number
-    of rounds grows with the logarithm of the longest path, no step gathers the
-    neighbours of a node, and each round is kept in the shared folder.
+    of rounds grows with the logarithm of the longest path, and each is kept in the
+    shared folder.  So are the smallest neighbours, because a join with an
+    aggregation on one side could not be split where a node has very many.
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least")
+        larger = stored(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct(), "larger")
+        least = stored(larger.groupBy("a").agg(F.min("b").alias("least")), "least")
         smaller = larger.join(least, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
         edges = stored(smaller.distinct(), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

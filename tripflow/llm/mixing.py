@@ -6,6 +6,8 @@ another.  It may not come before the first of these and is due at the second;
 among blocks that may come, the one due first is next.  So after any number of
 blocks every source is less than one block away from its share, however many
 sources there are and however long the run is.
+
+A block is a set share of the corpus, so a schedule has the same size for any.
 """
 
 from __future__ import annotations
@@ -66,15 +68,15 @@ class Schedule:
 
 
 def mix_sources(
-    docs: DataFrame, size: Column, source: str = "source", weights: Mapping[str | None, float] | None = None, evenness: float = 0.5, block: int = 20_000
+    docs: DataFrame, size: Column, source: str = "source", weights: Mapping[str | None, float] | None = None, evenness: float = 0.5, blocks: int = 1 << 19
 ) -> DataFrame:
     """``docs`` with a column ``mix``: ``(place, within)``, by which to sort for the mixed order.
 
-    ``size`` measures a document (null counts as 0) and ``block`` is the size of
-    a block.  ``weights`` gives the target share of each source; sources without
+    ``size`` measures a document (null counts as 0) and ``blocks`` is how many
+    blocks the corpus is cut into, but for one more for each source.  ``weights`` gives the target share of each source; sources without
     one get the smallest.  Without ``weights`` a source weighs its size to the
     power ``evenness``.  Within a source the order is by hash, the same in every
-    run.  No row is left out or repeated; rows without a source are a source of
+    run.  No row is left out, and repeated rows stay; rows without a source are a source of
     their own; a column called ``mix`` is replaced.
     """
     names = [c for c in docs.columns if c != "mix"]
@@ -90,6 +92,7 @@ def mix_sources(
     number = {r["source"]: i for i, r in enumerate(sizes)}
     total = np.array([r["total"] for r in sizes], dtype=np.int64)
     share = np.array([max(1.0, r["total"]) ** evenness if weights is None else weights.get(r["source"], min(weights.values())) for r in sizes], dtype=np.float64)
+    block = max(1, -(-int(total.sum()) // blocks))
     plan = docs.sparkSession.sparkContext.broadcast((number, Schedule(total // block + 1, share)))
 
     before = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.grouped import groups
+from tripflow.llm.running import with_total_before
 from tripflow.llm.scratch import stored
 from tripflow.llm.tokens import WordwiseTokenizer
 
@@ -232,12 +233,10 @@ def pack_in_order(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048) ->
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, task long, place long, file string, block long, row long"
     pieces = stored(placed.mapInArrow(_pieces(tokenizer_dir, capacity, False, ("file", "block", "row")), schema), "pieces")
     pieces = pieces.withColumn("run", F.shiftright("row", 8))
-    # Only a row for each 256 documents, and later one for each stretch, is put in order in one task.
     # File numbers that outgrow their leading zeros make longer names.
-    in_order = Window.orderBy(F.length("file"), "file", "block", "run")
-    before = F.coalesce(F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    runs = pieces.groupBy("file", "block", "run").agg(F.sum("length").alias("tokens"))
-    runs = runs.select("file", "block", "run", F.row_number().over(in_order).alias("turn"), F.floor(before / (capacity * STRETCH)).alias("stretch"))
+    runs = pieces.groupBy(F.length("file").alias("digits"), "file", "block", "run").agg(F.sum("length").alias("tokens"))
+    runs = with_total_before(runs, ["digits", "file", "block", "run"], "tokens", "turn")
+    runs = runs.select("file", "block", "run", "turn", F.floor(F.col("turn") / (capacity * STRETCH)).alias("stretch"))
 
     def fill(batches):
         for table in groups(batches, ["stretch"]):
@@ -255,6 +254,5 @@ def pack_in_order(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048) ->
         "filled",
     )
     sizes = filled.groupBy("stretch").agg((F.max("sequence") + 1).alias("sequences"))
-    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sizes.select("stretch", F.coalesce(F.sum("sequences").over(earlier), F.lit(0)).alias("first"))
+    firsts = with_total_before(sizes, ["stretch"], "sequences", "first").select("stretch", "first")
     return filled.join(firsts, "stretch").select(*kept, (F.col("first") + F.col("sequence")).alias("sequence_id"), "offset")

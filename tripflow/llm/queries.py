@@ -16,9 +16,6 @@ from tripflow.llm import alignment, html, mixing, neighbours, packing, pseudonym
 from tripflow.session import scratch_path
 from tripflow.sources.files import read_table
 
-#: Key for runs without one of their own; set PSEUDONYM_KEY where pseudonyms must not be traceable.
-DEFAULT_KEY = "demonstration key"
-
 
 def _fold(folds: int) -> Column:
     """A document's fold for held-out checks, from a checksum of its id."""
@@ -57,7 +54,7 @@ def text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 def pseudonymous_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents with personal values replaced by pseudonyms."""
-    return pseudonyms.pseudonymise(read_table(spark, tables, "documents"), os.environ.get("PSEUDONYM_KEY", DEFAULT_KEY))
+    return pseudonyms.pseudonymise(read_table(spark, tables, "documents"), pseudonyms.secret_key())
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:

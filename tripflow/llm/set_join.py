@@ -252,11 +252,14 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     # ... then with all it meets that are in other classes still.
     placed = looked_up.join(classes, looked_up["name"] == classes["id"], "left").select("signature", "name", F.coalesce("component", "name").alias("class"))
     mixed_up = placed.groupBy("signature").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("signature")
+    mixed_up = stored(mixed_up, "mixed-up")
     left = placed.join(mixed_up, "signature").withColumnRenamed("name", "a").join(told("a"), "a")
     right = left.select("signature", *(F.col(c).alias(n) for c, n in (("a", "b"), ("class", "other"), ("n_a", "n_b"), ("sketch_a", "sketch_b"))))
     rest = left.join(right, (left["signature"] == right["signature"]) & (F.col("class") < F.col("other")) & _may_be_alike(percent, "a", "b"))
     classes = components(links.union(compared(rest.select("a", "b").distinct())))
 
     placed = sets.join(classes, sets["name"] == classes["id"], "left").select("doc_id", "n_shingles", F.coalesce("component", "name").alias("class"))
-    lowest = placed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("lowest"))
+    # Stored, because joins with an aggregation on one side can't be split where a class is very large.
+    placed = stored(placed, "placed")
+    lowest = stored(placed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("lowest")), "lowest")
     return placed.join(lowest, "class", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id")).alias("component_id"))
