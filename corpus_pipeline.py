@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.mixing import mix_sources
 from tripflow.llm.packing import pack_in_order
-from tripflow.llm.pseudonyms import pseudonymise
-from tripflow.llm.queries import DEFAULT_KEY
+from tripflow.llm.pseudonyms import pseudonymise, secret_key
 from tripflow.llm.scratch import stored
 from tripflow.llm.set_join import link_documents
 from tripflow.llm.toxicity import learn_toxicity, toxicity_score
@@ -41,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Put pseudonyms in place of personal values; every document stays."""
-    hidden = pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", DEFAULT_KEY))
+    hidden = pseudonymise(docs, secret_key())
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
