@@ -224,8 +224,10 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     cost = F.row_number().over(Window.partitionBy("name", "mark").orderBy(F.desc("crowd"), "signature"))
     looked_up = stored(shared.join(crowd, "signature").withColumn("cost", cost).where(f"cost > mark % {_MARK}").select("signature", "name", "crowd"), "looked-up")
 
-    met = sets.where("doc_id is not null").join(looked_up.select("name").distinct(), "name")
-    met = stored(met.groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "met")
+    # Copies of one set are combined where they lie, before anything is dealt out by name.
+    different = sets.where("doc_id is not null and name is not null").groupBy("name")
+    different = different.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    met = stored(different.join(looked_up.select("name").distinct(), "name"), "met")
 
     def told(which: str) -> DataFrame:
         return met.select(F.col("name").alias(which), F.col("n").alias(f"n_{which}"), F.col("sketch").alias(f"sketch_{which}"))
