@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tripflow.plans import demand_sql, feed_sql, folder_jobs, people_sql, sharing_sql, trips_sql
+from tripflow.plans import demand_sql, fares_sql, feed_sql, folder_jobs, people_sql, sharing_sql, trips_sql
 
 CASES = {
     "hourly_duration_parquet": trips_sql.HOURLY_DURATION_SQL,
@@ -35,6 +35,7 @@ CASES = {
     "load_trips": demand_sql.LOAD_TRIPS_SQL,
     "pickup_hotspots": demand_sql.PICKUP_HOTSPOTS_SQL,
     "trips_under_way": demand_sql.TRIPS_UNDER_WAY_SQL,
+    "overcharged_trips": fares_sql.OVERCHARGED_TRIPS_SQL,
     "shareable_trips": sharing_sql.SHAREABLE_TRIPS_SQL,
     "project_columns": people_sql.NAMES_SQL,
     "project_expressions": people_sql.AGE_PLUS_ONE_SQL,

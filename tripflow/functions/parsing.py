@@ -52,6 +52,12 @@ def parse_coordinate(c: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
+def hundredths_of_degree(c: str) -> Column:
+    """The 0.01 degree step that a coordinate text lies in, by its exact decimal value."""
+    exact = F.trim(c).try_cast("decimal(32,24)")
+    return F.when(parse_coordinate(c).isNotNull(), F.floor(exact * 100).cast("int"))
+
+
 def coordinate_is_malformed(c: Column | str) -> Column:
     """True when a coordinate holds text that is present but not a number.
 

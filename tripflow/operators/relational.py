@@ -11,6 +11,7 @@
 * :func:`share_of` counts how many rows meet a predicate in one pass.
 * :func:`count_with_distinct` counts rows and distinct values per group in two
   combining aggregations, so a hot group is pre-aggregated map-side.
+* :func:`group_medians` finds exact medians without sorting whole groups.
 """
 
 from __future__ import annotations
@@ -128,3 +129,24 @@ def count_with_distinct(df: DataFrame, key: str, distinct_of: str, rows_name: st
 def group_count(df: DataFrame, *keys: str) -> DataFrame:
     """Rows per key value; null is its own group."""
     return df.groupBy(*keys).count()
+
+
+def group_medians(rows: DataFrame, by: str, value: str) -> DataFrame:
+    """The exact median of ``value`` in each group, as ``by`` and ``median``; of an even number the mean of the middle two.
+
+    Equal values are counted first, then those between two whole numbers.  Only
+    the values around the middle are put in order one by one, so a group may hold
+    any share of the rows.  Nulls don't count.
+    """
+    values = rows.where(F.col(value).isNotNull()).groupBy(by, F.col(value).alias("value")).agg(F.count("*").alias("n"))
+    values = values.withColumn("whole", F.floor("value"))
+    place = Window.partitionBy(by).orderBy("whole")
+    steps = values.groupBy(by, "whole").agg(F.sum("n").alias("n"))
+    steps = steps.withColumn("before", F.sum("n").over(place) - F.col("n")).withColumn("total", F.sum("n").over(Window.partitionBy(by)))
+    middles = [F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)]
+    holds = [(F.col("before") <= m) & (m < F.col("before") + F.col("n")) for m in middles]
+    near = values.join(steps.where(holds[0] | holds[1]).drop("n"), [by, "whole"])
+    within = Window.partitionBy(by, "whole").orderBy("value")
+    near = near.withColumn("before", F.col("before") + F.sum("n").over(within) - F.col("n"))
+    times = holds[0].cast("int") + holds[1].cast("int")
+    return near.where(times > 0).groupBy(by).agg((F.sum(F.col("value") * times) / 2).alias("median"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.parsing import parse_coordinate, parse_time
+from tripflow.functions.parsing import hundredths_of_degree, parse_coordinate, parse_time
 from tripflow.functions.temporal import epoch_seconds
 from tripflow.plans.trips import parse_trips
 
@@ -41,12 +41,6 @@ def load_trips(spark: SparkSession, raw: DataFrame, vendors: DataFrame, out_path
     return spark.read.schema(loaded.schema).parquet(f"{out_path}/trips")
 
 
-def _hundredths(c: str) -> Column:
-    """The 0.01 degree step that a coordinate text lies in, by its exact decimal value."""
-    exact = F.trim(c).try_cast("decimal(32,24)")
-    return F.when(parse_coordinate(c).isNotNull(), F.floor(exact * 100).cast("int"))
-
-
 def pickup_hotspots(
     raw: DataFrame,
     first_day: str = "2015-03-01",
@@ -67,8 +61,8 @@ def pickup_hotspots(
     sizes = {"day": days, "column": columns, "row": rows}
     cells = raw.select(
         F.date_diff(parse_time("start_date").cast("date"), F.lit(first_day).cast("date")).alias("day"),
-        (_hundredths("start_longitude") - west).alias("column"),
-        (_hundredths("start_latitude") - south).alias("row"),
+        (hundredths_of_degree("start_longitude") - west).alias("column"),
+        (hundredths_of_degree("start_latitude") - south).alias("row"),
     )
     for name, size in sizes.items():
         cells = cells.where(F.col(name).between(0, size - 1))

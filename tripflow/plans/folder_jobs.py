@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import text
 from tripflow.operators.udf import apply_scalar_function, map_rows
-from tripflow.plans import demand, forecast, jobs, people, sharing, trips, user_functions
+from tripflow.plans import demand, fares, fleet, forecast, jobs, people, sharing, trips, user_functions
 from tripflow.session import scratch_path
 from tripflow.sinks.files import write_partitioned
 from tripflow.sources.files import read_generic, read_table, sql_on_file
@@ -119,6 +119,16 @@ def shareable_trips(spark: SparkSession, folder: str) -> DataFrame:
     return sharing.shareable_trips(_trips(spark, folder))
 
 
+def overcharged_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that cost far more than others of the same length, to check for detours and wrong fares."""
+    return fares.overcharged_trips(_trips(spark, folder))
+
+
+def taxi_schedules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's trips on as few taxis as possible, to see what fleet is needed."""
+    return fleet.taxi_schedules(_trips(spark, folder))
+
+
 def pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty zones around centres that all pickups divide into."""
     return sharing.pickup_zones(_trips(spark, folder), 20)

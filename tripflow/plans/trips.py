@@ -80,6 +80,12 @@ def parse_trips(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def latest_rows(typed: DataFrame) -> DataFrame:
+    """One of the typed rows of each trip: the one with the latest finish, then start, then largest other values in column order."""
+    values = ["finish_ts", "start_ts", *(c for c in typed.columns if c not in ("trip_id", "start_ts", "finish_ts"))]
+    return typed.groupBy("trip_id").agg(F.max(F.struct(*values)).alias("best")).select("trip_id", "best.*")
+
+
 def trip_speed(typed: DataFrame, formula: str = "legacy") -> Column:
     """Speed column (distance per minute) over a typed trip frame."""
     minutes = duration_minutes(F.col("start_ts"), F.col("finish_ts"))

@@ -19,7 +19,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripflow.functions.parsing import parse_cost, parse_time
 from tripflow.functions.temporal import epoch_seconds
-from tripflow.streaming.files import run_to_end
+from tripflow.sources.schemas import RAW_TRIP_SCHEMA
+from tripflow.streaming.files import latest_batch, run_to_end
 
 _DAY = 86_400
 
@@ -30,7 +31,7 @@ _TOTALS = f"start_day date, trips bigint, priced bigint, revenue {_MONEY}"
 
 def stream_trips(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """New Parquet files of raw trip rows in a folder, as a stream."""
-    return spark.readStream.schema("trip_id string, start_date string, finish_date string, cost string").option("maxFilesPerTrigger", str(files_per_batch)).option("maxFileAge", "36500d").parquet(folder)
+    return spark.readStream.schema(RAW_TRIP_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch)).option("maxFileAge", "36500d").parquet(folder)
 
 
 #: The values of a row in order of weight; a missing one is lower than any other.
@@ -91,11 +92,8 @@ def follow_revenue(trips: DataFrame, out_dir: str, checkpoint_dir: str, availabl
 
 def published_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest totals: start_day (null without a valid start), trips, and revenue (null if no trip has a cost)."""
-    root = out_dir.rstrip("/")
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/_SUCCESS")
-    done = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    batches = [int(status.getPath().getParent().getName().removeprefix("batch_id=")) for status in done]
-    totals = _totals(spark, root, max(batches)) if batches else spark.createDataFrame([], _TOTALS)
+    last = latest_batch(spark, out_dir)
+    totals = spark.createDataFrame([], _TOTALS) if last is None else _totals(spark, out_dir.rstrip("/"), last)
     return totals.select("start_day", "trips", F.when(F.col("priced") > 0, F.col("revenue").cast("double")).alias("revenue"))
 
 
