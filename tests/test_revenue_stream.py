@@ -4,7 +4,7 @@ import os
 import random
 
 from tripflow.session import scratch_path
-from tripflow.streaming.revenue import follow_revenue, published_revenue, revenue_of_stream, stream_trips
+from tripflow.streaming.revenue import counting_rows, follow_revenue, published_revenue, revenue_of_stream, stream_trips
 from tripflow.streaming.files import run_to_end
 
 SCHEMA = "trip_id string, start_date string, finish_date string, cost string"
@@ -62,5 +62,13 @@ def test_a_restart_neither_repeats_nor_skips_rows(spark):
         assert totals(published_revenue(spark, out)) == TOTALS
 
 
+def test_state_is_kept_without_python(spark):
+    """A Python call for each trip takes milliseconds; Spark's own aggregation takes microseconds."""
+    folder = scratch_path(spark, "trips")
+    lay(spark, folder, [ROWS])
+    plan = counting_rows(stream_trips(spark, folder))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def test_nothing_published_yet(spark):
     assert published_revenue(spark, scratch_path(spark, "revenue")).count() == 0

@@ -1,30 +1,22 @@
 """Daily trips and takings that follow a stream of trip rows.
 
 Rows may come in any order, be sent again or correct earlier ones.  The state
-holds, for each trip, the row that counts.  When a better one arrives, the old
-one is taken back from its day and the new one added to its own.  Totals are
-published after every batch as those of the batch before plus these changes, in a
-folder of their own, so a batch that is repeated after a failure changes nothing.
+holds, for each trip, the row that counts: the greatest by finish, start and cost.
+After every batch the totals over all trips so far are published in a folder of
+their own, so a batch that is repeated after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripflow.functions.parsing import parse_cost, parse_time
-from tripflow.functions.temporal import epoch_seconds
 from tripflow.sources.schemas import RAW_TRIP_SCHEMA
-from tripflow.streaming.files import latest_batch, run_to_end
-
-_DAY = 86_400
+from tripflow.streaming.files import latest_batch, run_to_end, start_batches
 
-#: Costs are added as decimals, so that what is taken back leaves nothing behind.
+#: Costs are added as decimals, so that their order changes nothing.
 _MONEY = "decimal(38,10)"
 _TOTALS = f"start_day date, trips bigint, priced bigint, revenue {_MONEY}"
 
@@ -34,34 +26,17 @@ def stream_trips(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
     return spark.readStream.schema(RAW_TRIP_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch)).option("maxFileAge", "36500d").parquet(folder)
 
 
-#: The values of a row in order of weight; a missing one is lower than any other.
-_VALUES = ("finish", "start", "cost")
-_MISSING = float("-inf")
-
-
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the new rows of a trip take from one day and add to another."""
-    before = state.get if state.exists else None
-    best = before
-    for batch in batches:
-        new = max(zip(*(batch[c].tolist() for c in _VALUES), strict=True))
-        best = new if best is None or new > best else best
-    if best != before:
-        state.update(best)
-        old, new = before or best, best
-        yield pd.DataFrame({"start": [old[1], new[1]], "change": [0 if before is None else -1, 1], "cost": [old[2], new[2]]})
-
-
-def trip_changes(trips: DataFrame) -> DataFrame:
-    """A stream of raw trip rows to one of changes: ``start`` (seconds), ``change`` (1, -1 or 0) and ``cost``."""
-    values = {"start": epoch_seconds(parse_time("start_date")), "finish": epoch_seconds(parse_time("finish_date")), "cost": parse_cost("cost")}
-    typed = trips.select("trip_id", *(F.coalesce(c.cast("double"), F.lit(_MISSING)).alias(n) for n, c in values.items()))
-    kept = ", ".join(f"{c} double" for c in _VALUES)
-    return typed.groupBy("trip_id").applyInPandasWithState(_changes, "start double, change long, cost double", kept, "update", GroupStateTimeout.NoTimeout)
+def counting_rows(trips: DataFrame) -> DataFrame:
+    """A stream of raw trip rows to the row that counts of each trip: ``trip_id`` and ``row`` (finish, start, cost)."""
+    # A missing value is lower than any other.
+    row = F.struct(parse_time("finish_date").alias("finish"), parse_time("start_date").alias("start"), parse_cost("cost").alias("cost"))
+    return trips.groupBy("trip_id").agg(F.max(row).alias("row"))
 
 
-def _totals(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
-    return spark.read.schema(_TOTALS).parquet(f"{out_dir}/batch_id={batch_id}")
+def _daily_totals(rows: DataFrame, batch_id: int) -> DataFrame:
+    priced = rows.select(F.col("row.start").cast("date").alias("start_day"), F.col("row.cost").try_cast(_MONEY).alias("cost"))
+    totals = priced.groupBy("start_day").agg(F.count("*").alias("trips"), F.count("cost").alias("priced"), F.sum("cost").cast(_MONEY).alias("revenue"))
+    return totals.coalesce(1)
 
 
 def follow_revenue(trips: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -70,30 +45,13 @@ def follow_revenue(trips: DataFrame, out_dir: str, checkpoint_dir: str, availabl
     ``available_now`` stops once all rows present are read.  Started again with
     the same folders, the stream goes on where it stopped.
     """
-    root = out_dir.rstrip("/")
-
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        day = F.when(F.col("start") != _MISSING, F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("start") / _DAY).cast("int")))
-        cost = F.when(F.col("cost") != _MISSING, F.col("cost").try_cast(_MONEY))
-        new = changes.where("change <> 0").select(
-            day.alias("start_day"),
-            F.col("change").alias("trips"),
-            F.when(cost.isNotNull(), F.col("change")).otherwise(0).alias("priced"),
-            F.when(F.col("change") > 0, cost).otherwise(-cost).alias("revenue"),
-        )
-        if batch_id:
-            new = new.union(_totals(changes.sparkSession, root, batch_id - 1))
-        totals = new.groupBy("start_day").agg(*(F.sum(c).alias(c) for c in ("trips", "priced")), F.sum("revenue").cast(_MONEY).alias("revenue"))
-        totals.where("trips > 0").coalesce(1).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
-    writer = trip_changes(trips).writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")).start()
+    return start_batches(counting_rows(trips), out_dir, checkpoint_dir, _daily_totals, available_now, output_mode="complete")
 
 
 def published_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest totals: start_day (null without a valid start), trips, and revenue (null if no trip has a cost)."""
     last = latest_batch(spark, out_dir)
-    totals = spark.createDataFrame([], _TOTALS) if last is None else _totals(spark, out_dir.rstrip("/"), last)
+    totals = spark.createDataFrame([], _TOTALS) if last is None else spark.read.schema(_TOTALS).parquet(f"{out_dir.rstrip('/')}/batch_id={last}")
     return totals.select("start_day", "trips", F.when(F.col("priced") > 0, F.col("revenue").cast("double")).alias("revenue"))
 
 
