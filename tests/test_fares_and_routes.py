@@ -51,5 +51,18 @@ def test_routes_after_a_stop_equal_those_of_the_whole_table(spark, tables):
     assert sorted(map(tuple, found.collect())) == sorted(con.execute(FREQUENT_ROUTES_SQL).fetchall())
 
 
+def test_state_has_one_entry_for_each_trip(spark):
+    here = ("-73.98", "40.75")
+    finishes = ["10:00:00", "10:10:00", "11:30:00"]  # windows of the first two overlap
+    rows = [(str(i), None, f"2015-03-02 {finish}", *here, *here, None) for i in range(20) for finish in finishes]
+    folder = scratch_path(spark, "trips")
+    spark.createDataFrame(rows, RAW_TRIP_SCHEMA).coalesce(1).write.parquet(folder)
+    out = scratch_path(spark, "routes")
+    query = follow_routes(stream_trips(spark, folder), out, scratch_path(spark, "ckpt"))
+    run_to_end(query)
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 20
+    assert [r.trips for r in published_routes(spark, out).collect()] == [20] * 13
+
+
 def test_no_routes_yet(spark):
     assert published_routes(spark, scratch_path(spark, "routes")).count() == 0

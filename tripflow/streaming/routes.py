@@ -1,11 +1,9 @@
 """The most frequent routes of the last hour, kept up to date from a stream of trip rows.
 
-Rows may come in any order, however late, and be sent again.  The state holds
-which trips each window has counted on each route, so it grows with the number
-of different trips; on large streams keep it in RocksDB, by Spark's setting
-``spark.sql.streaming.stateStore.providerClass``.  After each batch the counts so
-far are published with their ranks in a folder of their own, so a batch that is
-repeated after a failure changes nothing.
+Rows may come in any order, however late, and be sent again.  The state holds,
+for each trip and route, in which ten minutes it finished.  After each batch the
+counts over all trips so far are published with their ranks in a folder of their
+own, so a batch that is repeated after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -30,45 +28,48 @@ _RANKED = f"window_end timestamp_ntz, rank int, {', '.join(f'{c} decimal(5,2)' f
 
 
 def counted_trips(trips: DataFrame) -> DataFrame:
-    """A stream of raw trip rows to one row for each trip, route and window of an hour that it finishes in."""
+    """A stream of raw trip rows to one row for each trip and route: ``finished`` has every ten minutes in which it finished."""
     columns = ("start_longitude", "start_latitude", "finish_longitude", "finish_latitude")
     places = []
     for name, column in zip(_ROUTE, columns, strict=True):
         low, areas = _GRID[name[-3:]]
         area = F.floor((hundredths_of_degree(column) - low) / _AREA)
-        places.append(F.when(area.between(0, areas - 1), ((area * _AREA + low) / F.lit(100)).cast("decimal(5,2)")).alias(name))
-    finish = epoch_seconds(parse_time("finish_date"))
-    first = (F.floor(finish / _STEP) + 1) * _STEP
-    ends = F.explode(F.sequence(first, first + _WINDOW - _STEP, F.lit(_STEP).cast("long")))
-    placed = trips.select("trip_id", ends.alias("end"), *places).dropna(subset=list(_ROUTE))
-    return placed.dropDuplicates(["trip_id", "end", *_ROUTE])
-
-
-def follow_routes(trips: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Publish the ranked routes so far to ``out_dir/batch_id=<n>`` after each batch.
-
-    What is written grows with windows and routes, not with trips.  Started again
-    with the same folders, the stream goes on where it stopped.
+        # Null outside the grid; a condition would read the text several times.
+        places.append(F.get(F.array(*map(F.lit, range(areas))), area.cast("int")).alias(name))
+    step = F.floor(epoch_seconds(parse_time("finish_date")) / _STEP).alias("step")
+    return trips.select("trip_id", step, *places).dropna(subset=["step", *_ROUTE]).groupBy("trip_id", *_ROUTE).agg(F.collect_set("step").alias("finished"))
+
+
+def ranked_routes(trips: DataFrame, top: int) -> DataFrame:
+    """The ``top`` routes of each window, from what :func:`counted_trips` holds."""
+    # A trip counts in the windows from the one that ends after it finished, until it leaves the last or finishes again.
+    steps = F.sort_array("finished")
+    again = F.transform(steps, lambda step, i: F.struct(step.alias("step"), F.least(F.lit(_WINDOW // _STEP), F.get(steps, i + 1) - step).alias("windows")))
+    counts = trips.select(*_ROUTE, F.inline(again)).groupBy("step", "windows", *_ROUTE).agg(F.count("*").alias("trips"))
+    end = F.explode(F.sequence(F.col("step") + 1, F.col("step") + F.col("windows"))).alias("end")
+    counts = counts.select(end, *_ROUTE, "trips").groupBy("end", *_ROUTE).agg(F.sum("trips").alias("trips"))
+    window_end = zoneless_literal("1970-01-01 00:00:00") + F.make_dt_interval(secs=F.col("end") * _STEP)
+    edges = [((F.col(c) * _AREA + _GRID[c[-3:]][0]) / F.lit(100)).cast("decimal(5,2)").alias(c) for c in _ROUTE]
+    order = Window.partitionBy("window_end").orderBy(F.desc("trips"), *_ROUTE)
+    ranked = counts.select(window_end.alias("window_end"), *edges, "trips").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= top).select("window_end", "rank", *_ROUTE, "trips")
+
+
+def follow_routes(trips: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, top: int = 10) -> StreamingQuery:
+    """Publish the ``top`` routes so far of each window to ``out_dir/batch_id=<n>`` after each batch.
+
+    What is written grows with the windows, not with trips.  Started again with
+    the same folders, the stream goes on where it stopped.
     """
-
-    def ranked(new: DataFrame, batch_id: int) -> DataFrame:
-        end = zoneless_literal("1970-01-01 00:00:00") + F.make_dt_interval(secs=F.col("end"))
-        counts = new.groupBy("end", *_ROUTE).agg(F.count("*").alias("trips")).select(end.alias("window_end"), *_ROUTE, "trips")
-        if batch_id:
-            before = new.sparkSession.read.schema(_RANKED).parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id - 1}")
-            counts = counts.union(before.select(*counts.columns)).groupBy("window_end", *_ROUTE).agg(F.sum("trips").alias("trips"))
-        order = Window.partitionBy("window_end").orderBy(F.desc("trips"), *_ROUTE)
-        return counts.select("window_end", F.row_number().over(order).alias("rank"), *_ROUTE, "trips")
-
-    return start_batches(counted_trips(trips), out_dir, checkpoint_dir, ranked, available_now)
+    return start_batches(counted_trips(trips), out_dir, checkpoint_dir, lambda batch, _: ranked_routes(batch, top), available_now, output_mode="complete")
 
 
-def published_routes(spark: SparkSession, out_dir: str, top: int = 10) -> DataFrame:
-    """The latest ranking: the ``top`` routes of the hour before each ``window_end``, every ten minutes."""
+def published_routes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest ranking: the most frequent routes of the hour before each ``window_end``, every ten minutes."""
     last = latest_batch(spark, out_dir)
     if last is None:
         return spark.createDataFrame([], _RANKED)
-    return spark.read.schema(_RANKED).parquet(f"{out_dir.rstrip('/')}/batch_id={last}").where(F.col("rank") <= top)
+    return spark.read.schema(_RANKED).parquet(f"{out_dir.rstrip('/')}/batch_id={last}")
 
 
 def routes_of_stream(trips: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
