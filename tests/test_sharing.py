@@ -63,6 +63,27 @@ def test_a_busy_rank_is_spread_over_tasks(spark):
             spark.conf.unset(name)
 
 
+def test_few_trips_of_a_busy_place_are_searched(spark, monkeypatch):
+    """Whoever is alone in one small cell has company in another, so that the costly search is left with few."""
+    searched, store = [], sharing.stored
+
+    def watch(frame, name):
+        result = store(frame, name)
+        if name == "lone-trips":
+            searched.append(result.count())
+        return result
+
+    monkeypatch.setattr(sharing, "stored", watch)
+    rows = spark.range(6000).select(
+        F.col("id").cast("string").alias("trip_id"), F.date_format(F.timestamp_seconds(1425290400 + F.col("id") % 1200), "yyyy-MM-dd HH:mm:ss").alias("start_date"),
+        (F.rand(1) * 0.02 - 73.99).cast("string").alias("start_longitude"), (F.rand(2) * 0.015 + 40.74).cast("string").alias("start_latitude"),
+        (F.rand(3) * 0.05 - 73.95).cast("string").alias("finish_longitude"), (F.rand(4) * 0.04 + 40.7).cast("string").alias("finish_latitude"),
+    )
+    report = sharing.shareable_trips(rows).collect()
+    assert sum(r.trips for r in report) == 6000 and sum(r.shareable for r in report) > 5900
+    assert searched[-1] < 600
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_zones_are_what_they_promise(spark, sf_tiny, table):
     folder = sf_tiny.replace("sf0.001", table)
