@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -71,3 +72,16 @@ def test_one_taxi_waits_for_the_next_trip(spark):
     assert sorted(p.trip_id for p in plan) == ["a", "b", "c", "d"]
     assert len({(p.day, p.taxi) for p in plan}) == 3
     assert fleet.taxi_schedules(spark.createDataFrame([], RAW_TRIP_SCHEMA)).count() == 0
+
+
+def test_a_long_day_is_planned_in_parts(spark):
+    """Ten taxis drive all day from one place, with ten seconds between trips; no more are needed in groups far smaller than the day."""
+    here, midnight = ("-73.98", "40.75"), datetime(2015, 3, 2)
+    rows = []
+    for taxi in range(10):
+        for trip in range(100):
+            start = midnight + timedelta(minutes=10 * trip + taxi)
+            rows.append((f"{taxi}-{trip}", str(start), str(start + timedelta(seconds=590)), *here, *here, None))
+    plan = fleet.taxi_schedules(spark.createDataFrame(rows, RAW_TRIP_SCHEMA), block=16).collect()
+    assert len({p.trip_id for p in plan}) == len(plan) == 1000
+    assert {p.taxi for p in plan} == set(range(1, 11))
